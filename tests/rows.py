@@ -1,0 +1,46 @@
+"""Helpers to compare query results as multisets of normalised rows."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+
+import pandas as pd
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
+    if isinstance(v, (pd.Timedelta, datetime.timedelta)):
+        return round(v.total_seconds(), 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, float):
+        return round(v, 9)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def normalise(pdf: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def spark_rows(df) -> list[tuple]:
+    return normalise(df.toPandas())
+
+
+def duckdb_rows(con, sql: str) -> list[tuple]:
+    return normalise(con.execute(sql).fetchdf())

@@ -1,0 +1,32 @@
+"""Every model and analytic that has a SQL statement agrees with it, row
+for row, on the stored raw tables (DuckDB runs the SQL)."""
+
+import duckdb
+import pytest
+
+from headway.operators.model_sql import MODEL_SQL, render
+from headway.plans import jobs
+
+RAW_TABLES = ("raw_routes", "raw_trips", "raw_stop_times", "raw_stops", "raw_calendar")
+
+from tests.rows import duckdb_rows, spark_rows
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def feed(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(MODEL_SQL))
+def test_query_matches_sql(spark, feed, name, scratch):
+    folder, con = feed
+    fn = getattr(jobs, name)
+    kwargs = {"work_dir": scratch} if "work_dir" in fn.__code__.co_varnames else {}
+    got = spark_rows(fn(spark, folder, **kwargs))
+    want = duckdb_rows(con, render(MODEL_SQL[name], jobs.DEFAULT_AGENCY))
+    assert len(got) == len(want)
+    assert got == want
