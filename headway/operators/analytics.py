@@ -161,9 +161,8 @@ def frequency_histogram(mart: DataFrame, max_bins: int = HISTOGRAM_MAX_BINS) ->
         .orderBy("w")
         .limit(1)
     )
-    w = binning.select("w").scalar()
-    i_hi = binning.select("i_hi").scalar()
-    clip = binning.select("clip").scalar()
+    chosen = binning.select(F.struct("w", "i_hi", "clip")).scalar()
+    w, i_hi, clip = chosen["w"], chosen["i_hi"], chosen["clip"]
     counts = pool.groupBy(
         F.least(F.floor(F.least(F.col("h").cast("double"), clip) / w), i_hi).alias("i")
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -223,9 +222,9 @@ def coverage_map_layer(mart: DataFrame, day_type: str = "weekday", threshold: fl
     the visit count (bounds: this day type's least and greatest visits)."""
     rows = for_day_type(mart, day_type)
     t = default_threshold(mart) if threshold is None else F.lit(float(threshold))
-    bounds = rows.agg(F.min("total_visits").alias("least"), F.max("total_visits").alias("greatest"))
-    vmin = bounds.select("least").scalar()
-    vmax = bounds.select("greatest").scalar()
+    bounds = rows.select(F.struct(F.min("total_visits").alias("least"),
+                                  F.max("total_visits").alias("greatest"))).scalar()
+    vmin, vmax = bounds["least"], bounds["greatest"]
     return rows.select(
         "stop_id", "stop_name", "stop_lat", "stop_lon", "buses_per_hour", "total_visits",
         frequency_color(F.col("buses_per_hour"), t).alias("color"),

@@ -14,8 +14,13 @@ from headway.operators import analytics, marts, quality
 from headway.plans import coverage
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
+from headway.plans import ingest as ingest_plan
 from headway.session import new_work_dir
+from headway.sources import archives as archives_mod
+from headway.sources import members as members_mod
+from headway.sources import raw_load, snapshots
 from headway.sources.raw_tables import RawFeed, read_raw_feed
+from headway.streaming import landing as landing_stream
 
 # The scope of the feed's coverage jobs: its metropolitan bus operator. Exact
 # text; case and spaces matter.
@@ -116,7 +121,10 @@ def stop_frequency_all_agencies(spark: SparkSession, folder: str) -> DataFrame:
 # Analytics of the mart.
 
 def _mart(spark: SparkSession, folder: str, agency_id: str) -> DataFrame:
-    return _models(spark, folder, agency_id)[1].stop_frequency
+    """The frequency mart, stored once in the shared folder. The analytics
+    scan it several times (statistics, then rows), as a dashboard reads its
+    stored mart, so the raw joins never run more than once."""
+    return _stored("stop_frequency", spark, folder, agency_id, None)
 
 
 def frequency_percentiles(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
@@ -242,3 +250,110 @@ def read_model_status_after_build(spark: SparkSession, folder: str, agency_id: s
     never published, telling missing models from empty ones."""
     target, _ = _published(spark, folder, agency_id, work_dir)
     return read_model_status(spark, target, ALL_MODELS + ("stop_frequency_old",))
+
+
+# Ingest: incoming archives, the snapshot store and the raw layer.
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/feed_archives.parquet")
+
+
+def _landed(spark: SparkSession, folder: str, work_dir: str | None) -> tuple[str, DataFrame]:
+    root = work_dir or new_work_dir(spark, "ingest")
+    store = snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots")
+    return root, store
+
+
+def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """One validity verdict per incoming archive."""
+    return archives_mod.validate_archives(_archives(spark, folder))
+
+
+def snapshot_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Land every valid archive into an empty store; returns the store."""
+    return _landed(spark, folder, work_dir)[1]
+
+
+def snapshot_forced_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Land, then land the same archives again with force; returns the store."""
+    root, _ = _landed(spark, folder, work_dir)
+    return snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots", force=True)
+
+
+def snapshot_selection(spark: SparkSession, folder: str, work_dir: str | None = None,
+                       date: str | None = None) -> DataFrame:
+    """Each feed's snapshot to load: ``date``, or else its latest."""
+    return snapshots.select_snapshots(_landed(spark, folder, work_dir)[1], date)
+
+
+def snapshot_catalog(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    return snapshots.snapshot_catalog(_landed(spark, folder, work_dir)[1])
+
+
+def archive_members(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Text members of every landed snapshot with their load headers."""
+    return members_mod.archive_members(_landed(spark, folder, work_dir)[1])
+
+
+def _latest(spark: SparkSession, folder: str, work_dir: str | None) -> tuple[str, DataFrame]:
+    root, store = _landed(spark, folder, work_dir)
+    return root, snapshots.selected_archives(store, snapshots.select_snapshots(store))
+
+
+# Fields of the two members read on their own.
+STOP_TIME_FIELDS = ("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence")
+STOP_FIELDS = ("stop_id", "stop_name", "stop_lat", "stop_lon")
+
+
+def raw_csv_scan(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """stop_times.txt of each feed's latest snapshot as raw text rows."""
+    _, chosen = _latest(spark, folder, work_dir)
+    return members_mod.member_rows(chosen, "stop_times", STOP_TIME_FIELDS).select("feed_id", *STOP_TIME_FIELDS)
+
+
+def raw_lineage(spark: SparkSession, folder: str, work_dir: str | None = None,
+                loaded_at=None) -> DataFrame:
+    """stops.txt of each feed's latest snapshot with lineage columns."""
+    _, chosen = _latest(spark, folder, work_dir)
+    rows = raw_load.read_members_with_lineage(chosen, "stops", STOP_FIELDS, loaded_at or ingest_plan.utc_now())
+    return rows.select("feed_id", *STOP_FIELDS, *raw_load.LINEAGE_COLUMNS)
+
+
+def _loaded(spark: SparkSession, folder: str, work_dir: str | None, loaded_at=None) -> DataFrame:
+    root, chosen = _latest(spark, folder, work_dir)
+    listing = members_mod.archive_members(chosen)
+    return raw_load.refresh_raw_tables(spark, chosen, listing, f"{root}/raw", loaded_at or ingest_plan.utc_now())
+
+
+def raw_full_refresh(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
+    """Load each feed's latest snapshot as raw tables; one row per table."""
+    return _loaded(spark, folder, work_dir, loaded_at)
+
+
+def load_summary(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
+    return raw_load.load_summary(_loaded(spark, folder, work_dir, loaded_at))
+
+
+def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
+    """The whole ingest over the incoming archives; returns its summary."""
+    root = work_dir or new_work_dir(spark, "ingest")
+    paths = ingest_plan.IngestPaths(store=f"{root}/snapshots", raw=f"{root}/raw")
+    return ingest_plan.ingest(spark, _archives(spark, folder), paths, loaded_at)
+
+
+def feed_refresh(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                 work_dir: str | None = None, loaded_at=None, fail_on_violation: bool = False) -> DataFrame:
+    """Ingest, build and publish each feed's models, then run all checks;
+    returns the per-feed check report."""
+    root = work_dir or new_work_dir(spark, "refresh")
+    paths = ingest_plan.IngestPaths(store=f"{root}/snapshots", raw=f"{root}/raw")
+    return ingest_plan.refresh(spark, _archives(spark, folder), paths, f"{root}/models", agency_id,
+                               loaded_at, fail_on_violation=fail_on_violation)
+
+
+def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Land the incoming archives as a stream of arrivals; returns the store."""
+    root = work_dir or new_work_dir(spark, "stream")
+    return landing_stream.land_stream_until_caught_up(
+        spark, folder, "feed_archives.parquet", f"{root}/snapshots", f"{root}/progress"
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from headway.operators import marts
 from headway.plans.models import ALL_MODELS, LAYER_OF, MART_MODELS, Models
 
 
@@ -45,23 +46,29 @@ def _ensure_namespace(spark: SparkSession, target: PublishTarget, layer: str) ->
 
 def publish_models(spark: SparkSession, models: Models, target: PublishTarget) -> dict[str, DataFrame]:
     """Write the marts as tables and register staging and intermediate as
-    views. Returns every published model as it now reads (marts from
+    views. Marts are written in dependency order and the frequency mart is
+    built from the *stored* fact and stop dimension, so the raw joins run
+    once. Returns every published model as it now reads (marts from
     storage)."""
     published: dict[str, DataFrame] = {}
     for layer in ("staging", "intermediate", "marts"):
         _ensure_namespace(spark, target, layer)
     for name, df in models.as_dict().items():
-        if name in MART_MODELS:
-            path = target.table_path(name)
-            df.write.mode("overwrite").format("parquet").save(path)
-            table = f"`{target.namespace('marts')}`.`{name}`"
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-            published[name] = spark.table(table)
-        else:
+        if name not in MART_MODELS:
             df.createOrReplaceTempView(target.view_name(name))
             published[name] = spark.table(target.view_name(name))
-    return published
+    for name in MART_MODELS:
+        if name == "stop_frequency":
+            df = marts.stop_frequency(published["fct_stop_visits"], published["dim_stops"])
+        else:
+            df = getattr(models, name)
+        path = target.table_path(name)
+        df.write.mode("overwrite").format("parquet").save(path)
+        table = f"`{target.namespace('marts')}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        published[name] = spark.table(table)
+    return {name: published[name] for name in ALL_MODELS}
 
 
 def publish_report(published: dict[str, DataFrame]) -> DataFrame:

@@ -42,3 +42,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/headway/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (the jobs that
+    open archives run Python there), as ``--py-files`` would. Zips the
+    package once per session into the shared folder and adds it."""
+    import os
+    import zipfile
+
+    import headway
+
+    if getattr(spark.sparkContext, "_headway_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(headway.__file__))
+    target = new_work_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        import tempfile
+        local = tempfile.mkdtemp(prefix="headway-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "headway.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext._headway_shipped = True

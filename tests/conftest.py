@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from headway.session import ship_package
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -26,6 +28,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ship_package(session)
     yield session
 
 
