@@ -357,3 +357,13 @@ def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | Non
     return landing_stream.land_stream_until_caught_up(
         spark, folder, "feed_archives.parquet", f"{root}/snapshots", f"{root}/progress"
     )
+
+
+def coverage_dashboard(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                       work_dir: str | None = None) -> DataFrame:
+    """Every figure of the coverage view for both day types, from one stored
+    mart; returns the figures as ``(figure, day_type, payload)`` rows where
+    ``payload`` is each figure's row as JSON."""
+    from headway.plans.dashboard import coverage_figures
+
+    return coverage_figures(_stored("stop_frequency", spark, folder, agency_id, work_dir))
