@@ -23,8 +23,10 @@ def trim_spaces(c: str | Column) -> Column:
 
 
 def _strict(raw: Column, typed: Column, what: str, name: str) -> Column:
+    # The typed value is computed once; the error branch runs only when it
+    # is NULL for a non-NULL input.
     message = F.concat(F.lit(f"{name}: not {what}: '"), raw, F.lit("'"))
-    return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)
+    return F.coalesce(typed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def strict_int(c: str | Column, name: str | None = None, blank_is_null: bool = False) -> Column:

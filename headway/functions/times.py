@@ -23,19 +23,29 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _interval_from_parts(raw: Column) -> Column:
+    parts = F.split(raw, ":")
+    return F.make_dt_interval(
+        F.lit(0), parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("decimal(18,6)")
+    ).cast("interval hour to second")
+
+
 def service_interval(c: str | Column, name: str | None = None) -> Column:
-    """``H:MM:SS`` text as an ``INTERVAL HOUR TO SECOND`` since service-day
-    start; hours may exceed 24. Text that does not read so fails the job."""
+    """``H:MM:SS`` or ``HH:MM:SS`` text as an ``INTERVAL HOUR TO SECOND``
+    since service-day start; hours may exceed 24 (and 47). Text that does not
+    read so fails the job; NULL stays NULL. Built arithmetically from the
+    validated parts, which is cheaper than a general interval parse."""
     raw = _col(c)
-    typed = raw.try_cast("interval hour to second")
+    typed = F.when(raw.rlike(SERVICE_TIME_PATTERN), _interval_from_parts(raw))
     message = F.concat(F.lit(f"{name or c}: not a service-day time: '"), raw, F.lit("'"))
-    return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)
+    return F.coalesce(typed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def lenient_service_interval(c: str | Column) -> Column:
     """Like :func:`service_interval` but NULL for unreadable text, for audits
     over every operator's rows where bad values are expected."""
-    return _col(c).try_cast("interval hour to second")
+    raw = _col(c)
+    return F.when(raw.rlike(SERVICE_TIME_PATTERN), _interval_from_parts(raw))
 
 
 def interval_seconds(c: str | Column) -> Column:

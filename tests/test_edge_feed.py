@@ -111,3 +111,24 @@ def test_hourly_profile_laws(spark):
         F.sum("visits").alias("v"), F.count(F.lit(1)).alias("h"))
     joined = m.stop_frequency.join(profile, ["stop_id", "day_type"])
     assert joined.where("v != total_visits OR h != active_hours").count() == 0
+
+
+def test_scoped_malformed_time_fails_the_fact(spark):
+    import pytest
+
+    # Made-up malformed time on an in-scope call with an active service.
+    bad = STOP_TIMES.replace("trip1,stop3,08:40:00", "trip1,stop3,08:61:00")
+    fact = build_models(edge_feed(spark, stop_times=bad), AGENCY).fct_stop_visits
+    with pytest.raises(Exception, match="not a service-day time"):
+        fact.collect()
+
+
+def test_scoped_non_integer_route_type_fails(spark):
+    import pytest
+
+    from tests.edge_feed import ROUTES
+
+    # Made-up bad route type on an in-scope route.
+    bad = ROUTES.replace("Centre - North ,3,", "Centre - North ,3.0,")
+    with pytest.raises(Exception, match="not an integer"):
+        build_models(edge_feed(spark, routes=bad), AGENCY).stg_routes.collect()
