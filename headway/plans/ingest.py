@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.quality import DataQualityError, run_checks
+from headway.operators.quality import DataQualityError
+from headway.plans.checks import write_check_report
 from headway.plans.models import build_models
 from headway.plans.publish import PublishTarget, publish_models
 from headway.sources.members import archive_members
@@ -102,8 +103,7 @@ def refresh(spark: SparkSession, archives: DataFrame, paths: IngestPaths, models
     for feed_id in sorted(feeds):
         target = PublishTarget(f"{models_root.rstrip('/')}/feed_id={feed_id}", _namespace_prefix(feed_id))
         published = publish_models(spark, build_models(raw_feed_of(spark, paths.raw, feed_id), agency_id), target)
-        report = run_checks(published, agency_id).select(F.lit(feed_id).alias("feed_id"), "*")
-        report.write.mode("overwrite" if first else "append").parquet(report_path)
+        write_check_report(published, agency_id, report_path, feed_id, "overwrite" if first else "append")
         first = False
     report = spark.read.parquet(report_path)
     if fail_on_violation and not report.where("NOT passed").isEmpty():

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import analytics, marts, quality
 from headway.plans import coverage
+from headway.plans.checks import write_check_report
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
 from headway.plans import ingest as ingest_plan
@@ -223,7 +224,7 @@ def dq_report(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
     the report is written."""
     target, published = _published(spark, folder, agency_id, work_dir)
     report_path = f"{target.root}/reports/dq_report"
-    quality.run_checks(published, agency_id).write.mode("overwrite").parquet(report_path)
+    write_check_report(published, agency_id, report_path)
     report = spark.read.parquet(report_path)
     if fail_on_violation and not report.where("NOT passed").isEmpty():
         raise quality.DataQualityError(f"data-quality checks failed; report at {report_path}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -57,6 +58,22 @@ def publish_models(spark: SparkSession, models: Models, target: PublishTarget) -
         if name not in MART_MODELS:
             df.createOrReplaceTempView(target.view_name(name))
             published[name] = spark.table(target.view_name(name))
+    # The call table feeds both the stop dimension and the fact; keep the
+    # staged calls and trips while the marts are written so the raw joins run
+    # once (lost blocks are recomputed from lineage).
+    shared = [models.stg_stop_times, models.stg_trips]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_marts(spark, models, target, published)
+    finally:
+        for df in shared:
+            df.unpersist()
+    return {name: published[name] for name in ALL_MODELS}
+
+
+def _write_marts(spark: SparkSession, models: Models, target: PublishTarget,
+                 published: dict[str, DataFrame]) -> None:
     for name in MART_MODELS:
         if name == "stop_frequency":
             df = marts.stop_frequency(published["fct_stop_visits"], published["dim_stops"])
@@ -68,7 +85,6 @@ def publish_models(spark: SparkSession, models: Models, target: PublishTarget) -
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
         published[name] = spark.table(table)
-    return {name: published[name] for name in ALL_MODELS}
 
 
 def publish_report(published: dict[str, DataFrame]) -> DataFrame:
