@@ -12,8 +12,10 @@ RAW_TABLES = ("raw_routes", "raw_trips", "raw_stop_times", "raw_stops", "raw_cal
 from tests.rows import duckdb_rows, spark_rows
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def feed(request, data_dir):
+    # "odd" is a small copy of the tables with NULLs, repeated rows and
+    # repeated keys; it sits beside the scale folders.
     folder = f"{data_dir}/{request.param}"
     con = duckdb.connect()
     for t in RAW_TABLES:
@@ -26,7 +28,14 @@ def test_query_matches_sql(spark, feed, name, scratch):
     folder, con = feed
     fn = getattr(jobs, name)
     kwargs = {"work_dir": scratch} if "work_dir" in fn.__code__.co_varnames else {}
+    try:
+        want = duckdb_rows(con, render(MODEL_SQL[name], jobs.DEFAULT_AGENCY))
+    except duckdb.Error:
+        # A scoped value that does not spell its type fails the job; the
+        # Spark job must fail as well rather than drop or NULL it.
+        with pytest.raises(Exception, match="not a service-day time|not a number|not an integer|not a YYYYMMDD"):
+            spark_rows(fn(spark, folder, **kwargs))
+        return
     got = spark_rows(fn(spark, folder, **kwargs))
-    want = duckdb_rows(con, render(MODEL_SQL[name], jobs.DEFAULT_AGENCY))
     assert len(got) == len(want)
     assert got == want
