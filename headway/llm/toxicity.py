@@ -9,9 +9,9 @@ which then points at the offending sentences.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -83,48 +83,47 @@ def noisy_or(scores: list[float]) -> float:
     return 1 - math.prod(1 - s for s in scores)
 
 
-def telling_words(docs: list[set[bytes]], y: np.ndarray, min_docs: int, min_z: float) -> list[bytes]:
-    """Words of at least ``min_docs`` documents whose share of toxic documents lies
-    ``min_z`` standard errors or more from the share over all."""
+def telling_features(texts: list[str], y: np.ndarray, min_docs: int, min_z: float) -> list[bytes]:
+    """Word features of at least ``min_docs`` documents whose share of toxic documents
+    lies ``min_z`` standard errors or more from the share over all."""
     total, toxic, rate = Counter(), Counter(), y.mean()
-    for words, is_toxic in zip(docs, y):
-        total.update(words)
+    for text, is_toxic in zip(texts, y):
+        words = {w for s in sentence_words(text) for w in s}
+        features = {f for w in words for f in word_features(w)}
+        total.update(features)
         if is_toxic:
-            toxic.update(words)
-    return sorted(w for w, n in total.items() if n >= min_docs
-                  and abs(toxic[w] - n * rate) >= min_z * math.sqrt(n * rate * (1 - rate)))
+            toxic.update(features)
+    return sorted(f for f, n in total.items() if n >= min_docs
+                  and abs(toxic[f] - n * rate) >= min_z * math.sqrt(n * rate * (1 - rate)))
 
 
 def fit_sentence_model(texts: list[str], labels: list[int], min_docs: int = 5, min_z: float = 5.0,
-                       steps: int = 300, rate: float = 0.1, penalty: float = 1e-5) -> SentenceModel:
+                       steps: int = 250, rate: float = 0.1, penalty: float = 1e-5) -> SentenceModel:
     """Fit sentence weights to document labels by gradient steps on the noisy-or
     likelihood, over words that tell the two labels apart. With labels of one
     class only, the model has no weights."""
     y = np.asarray(labels, dtype=bool)
     if not y.any() or y.all():
         return SentenceModel(-30.0 if not y.any() else 30.0, {})
-    features = functools.cache(word_features)
-    docs = [[[f for w in set(s) for f in features(w)] for s in sentence_words(t) if s] for t in texts]
-    words = telling_words([set().union(*d) for d in docs], y, min_docs, min_z)
-    index = {w: i for i, w in enumerate(words)}
-    doc_of, sentence_of, word_of = [], [], []
-    for d, sentences in enumerate(docs):
-        for words in sentences:
-            found = [index[w] for w in words if w in index]
-            word_of += found
-            sentence_of += [len(doc_of)] * len(found)
+    index = {f: i for i, f in enumerate(telling_features(texts, y, min_docs, min_z))}
+    doc_of, sentence_of, feature_of = array("q"), array("q"), array("q")
+    for d, text in enumerate(texts):
+        for words in filter(None, sentence_words(text)):
+            found = [index[f] for w in set(words) for f in word_features(w) if f in index]
+            feature_of.extend(found)
+            sentence_of.extend([len(doc_of)] * len(found))
             doc_of.append(d)
-    doc_of, sentence_of, word_of = (np.asarray(x, dtype=np.int64) for x in (doc_of, sentence_of, word_of))
+    doc_of, sentence_of, feature_of = (np.frombuffer(x, dtype=np.int64) for x in (doc_of, sentence_of, feature_of))
 
     w = np.zeros(len(index) + 1)  # the last is the bias
-    w[-1] = math.log(y.mean() / max(1, len(doc_of) / len(docs)))
+    w[-1] = math.log(y.mean() / max(1, len(doc_of) / len(texts)))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z = w[-1] + np.bincount(sentence_of, w[word_of], len(doc_of))
-        none = np.bincount(doc_of, np.logaddexp(0, z), len(docs))  # -log of no toxic sentence
+        z = w[-1] + np.bincount(sentence_of, w[feature_of], len(doc_of))
+        none = np.bincount(doc_of, np.logaddexp(0, z), len(texts))  # -log of no toxic sentence
         pull = np.where(y, -1 / np.expm1(np.maximum(none, 1e-9)), 1.0)
-        g = pull[doc_of] / (1 + np.exp(-z)) / len(docs)
-        grad = np.append(np.bincount(word_of, g[sentence_of], len(index)), g.sum())
+        g = pull[doc_of] / (1 + np.exp(-z)) / len(texts)
+        grad = np.append(np.bincount(feature_of, g[sentence_of], len(index)), g.sum())
         grad[:-1] += penalty * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         square = 0.99 * square + 0.01 * grad**2
@@ -132,8 +131,8 @@ def fit_sentence_model(texts: list[str], labels: list[int], min_docs: int = 5, m
     return SentenceModel(float(w[-1]), {k: float(w[i]) for k, i in index.items()})
 
 
-def train(docs: DataFrame, labels: DataFrame, keep: Column, max_rows: int = 6_000,
-          max_chars: int = 20_000_000) -> SentenceModel:
+def train(docs: DataFrame, labels: DataFrame, keep: Column, max_rows: int = 4_000,
+          max_chars: int = 12_000_000) -> SentenceModel:
     """Fit on ``labels.toxic`` of the documents that ``keep`` admits: at most
     ``max_rows`` texts with ``max_chars`` characters together."""
     sample = labelled_sample(docs, labels, "toxic", keep, max_rows, max_chars)
