@@ -33,9 +33,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Trim over-represented groups: nine tenths of all tokens are spread by weight,
+    """Trim over-represented groups: 95 % of all tokens are spread by weight,
     and no document is read twice, so small groups stay whole."""
-    mixed = mixing.mix(docs, mixing_levels(), mixing.byte_tokens(), MIX_WEIGHTS, budget_share=0.9, max_epochs=1.0)
+    mixed = mixing.mix(docs, mixing_levels(), mixing.byte_tokens(), MIX_WEIGHTS, budget_share=0.95, max_epochs=1.0)
     return mixing.keep_mixed(docs, mixed)
 
 

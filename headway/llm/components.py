@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.common import stored
+
 
 def _nearest_smallest(links: DataFrame) -> DataFrame:
     """Of each node ``a``, the smallest of its neighbours and itself."""
@@ -14,7 +16,10 @@ def _nearest_smallest(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest one."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (both.join(_nearest_smallest(both), "a").where("b > a")
+    # Stored, so that the join deals out both sides anew and can split a node
+    # with very many links between tasks.
+    least = stored(_nearest_smallest(both), "least-neighbours")
+    return (both.join(least, "a").where("b > a")
             .select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 

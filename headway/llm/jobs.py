@@ -6,11 +6,14 @@ where a job needs them, ``labels.parquet`` and ``benchmark.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontamination, mixing, sharding, simhash, toxicity
-from headway.llm.common import fold
+from headway.llm import (decontamination, language, licenses, line_labels, mixing, quality, sharding, simhash,
+                         token_store, toxicity)
+from headway.llm.common import fold, stored
 
 SHARDS = 40
 
@@ -19,6 +22,31 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode all documents into compressed shards and read them back: per document
+    its first position in the corpus, its number of ids and their checksum."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    blocks = token_store.encode_documents(table(spark, folder, "documents"), tokenizer_file)
+    return token_store.read_documents(stored(blocks, "token-blocks"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licence its notices name, if any, and the notices."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def content_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of words and repeats, which lines are boilerplate, and
+    whether it is kept. Very short and very repetitive texts fail beforehand."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    field = line_labels.train(docs, table(spark, folder, "labels"), F.lit(True))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return line_labels.label_lines(docs, field).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("enough_content")).alias("kept"),
+        "content_words", "boilerplate_lines")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those within benchmark passages, and which items they come from."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -69,3 +97,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, folder, "documents"), [1.0] * SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), F.col("shard").cast("int"),
                          F.col("slot").cast("bigint"), F.col("grown_shard").cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, learned from three quarters of the documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs, fold("doc_id", 4) != 2)
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality, learned from three quarters of the labelled documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    measured = stored(quality.with_statistics(docs).drop("text"), "text-statistics")
+    model = quality.train(measured, table(spark, folder, "labels"), "quality", fold("doc_id", 4) != 2)
+    return quality.score(measured, model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
