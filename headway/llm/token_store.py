@@ -16,10 +16,12 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,12 @@ _BLOCK_SCHEMA = pa.schema([
 # byte-level BPE, so the pieces around it can be encoded apart and remembered.
 _CUT = re.compile("(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
 
+# How byte-level BPE parts a text before merging, and how it writes bytes: those
+# printed in Latin-1 as themselves, the others as the characters from U+0100 on.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_AS_PRINTED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
 def encoder(tokenizer_file: str, remember: int = 400_000) -> tuple[Callable[[str], bytes], int]:
     """Function from a text to its ids as little-endian 32-bit integers, equal to
@@ -57,33 +65,36 @@ def encoder(tokenizer_file: str, remember: int = 400_000) -> tuple[Callable[[str
     before = settings["pre_tokenizer"] or {}
     if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or settings["normalizer"]:
         return whole, size
-    opens_word = np.zeros(size, dtype=bool)
-    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-    ids_of: dict[str, bytes] = {}
+    merge = tokenizer.model.tokenize
+    # Ids of a piece with the space before it; None if its ends are white space,
+    # which may belong to a neighbour.
+    ids_of: dict[str, bytes | None] = {}
 
     def learn(pieces: set[str]) -> None:
-        """Encode new pieces together; each starts at a token that opens with a space."""
-        if len(ids_of) > remember:
-            ids_of.clear()
-        plain = [p for p in pieces if " " not in p]
-        for p in pieces.difference(plain):
-            ids_of[p] = whole(" " + p)
-        if plain:
-            ids = np.frombuffer(whole(" " + " ".join(plain)), dtype="<u4")
-            starts = np.flatnonzero(opens_word[ids]).tolist()
-            data = ids.tobytes()
-            for p, a, b in zip(plain, starts, [*starts[1:], len(ids)], strict=True):
-                ids_of[p] = data[4 * a:4 * b]
-
-    def encode(text: str) -> bytes:
-        first, *pieces = _CUT.split(text)
+        for p in pieces:
+            if not p or p != p.strip():
+                ids_of[p] = None
+                continue
+            ids = [token.id for part in _PARTS.findall(" " + p)
+                   for token in merge(part.encode().decode("latin-1").translate(_AS_PRINTED))]
+            ids_of[p] = array("I", ids).tobytes()
+
+    def known(pieces: list[str]) -> list[bytes | None]:
         new = {p for p in pieces if p not in ids_of}
         if new:
+            if len(ids_of) > remember:
+                ids_of.clear()
+                new = set(pieces)
             learn(new)
-            new = {p for p in pieces if p not in ids_of}  # if what was known had to go
-            if new:
-                learn(new)
-        return b"".join([whole(first), *map(ids_of.__getitem__, pieces)])
+        return [ids_of[p] for p in pieces]
+
+    def encode(text: str) -> bytes:
+        first, *pieces = text.split(" ")
+        parts = known(pieces)
+        if None in parts or first != first.strip():
+            first, *pieces = _CUT.split(text)
+            parts = [whole(" " + p) if ids is None else ids for p, ids in zip(pieces, known(pieces))]
+        return b"".join([whole(first), *parts])
 
     return encode, size
 
