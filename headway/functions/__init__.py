@@ -10,14 +10,14 @@ from headway.functions.times import (
     service_hour,
     service_interval,
 )
-from headway.functions.scales import frequency_color, marker_radius
+from headway.functions.scales import MARKER_METRES, along, color_along, place_in_range
 
 __all__ = [
     "MAX_SERVICE_HOUR",
-    "frequency_color",
+    "MARKER_METRES", "along", "color_along",
     "interval_seconds",
     "is_invalid_service_time",
-    "marker_radius",
+    "place_in_range",
     "service_hour",
     "service_interval",
     "strict_date8",

@@ -1,50 +1,41 @@
-"""Map styling as column expressions: a red-orange-green colour for the
-frequency and a square-root radius for the visit count."""
+"""Linear scales as column expressions: where a value lies in a range, and
+colours and sizes for that place."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Colour stops of the frequency scale, as (red, green, blue): poor service is
-# red, the midpoint orange, good service green.
-COLOR_RED = (255, 59, 48)
-COLOR_ORANGE = (255, 149, 0)
-COLOR_GREEN = (52, 199, 89)
+# From poor to good service: red, orange, green, as (red, green, blue).
+SERVICE_COLORS = ((255, 59, 48), (255, 149, 0), (52, 199, 89))
 
-# Marker radius range in metres.
-RADIUS_MIN = 60.0
-RADIUS_MAX = 250.0
+# Least and greatest radius of a map marker, in metres.
+MARKER_METRES = (60.0, 250.0)
 
 
-def _clamp01(x: Column) -> Column:
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), x))
+def _within(x: Column, low: float = 0.0, high: float = 1.0) -> Column:
+    return F.greatest(F.lit(low), F.least(F.lit(high), x))
 
 
-def _blend(a: tuple[int, int, int], b: tuple[int, int, int], s: Column) -> list[Column]:
-    # Channels are truncated toward zero, as an integer conversion would.
-    return [(F.lit(float(a[i])) + F.lit(float(b[i] - a[i])) * s).cast("int") for i in range(3)]
+def place_in_range(value: Column, low: Column, high: Column, if_empty: float) -> Column:
+    """0 at ``low`` or below, 1 at ``high`` or above, in proportion in between;
+    ``if_empty`` where the range has no length."""
+    value, low, high = (c.cast("double") for c in (value, low, high))
+    return F.when(high > low, _within((value - low) / (high - low))).otherwise(F.lit(if_empty))
 
 
-def frequency_color(value: Column, vmax: Column, vmin: Column | None = None) -> Column:
-    """``#rrggbb`` for ``value`` on a scale from ``vmin`` (red) through the
-    midpoint (orange) to ``vmax`` (green). Values beyond either end clamp; a
-    degenerate scale (``vmax <= vmin``) paints everything red."""
-    lo = F.lit(0.0) if vmin is None else vmin.cast("double")
-    hi = vmax.cast("double")
-    v = value.cast("double")
-    t = _clamp01(F.when(hi <= lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo)))
-    low = _blend(COLOR_RED, COLOR_ORANGE, t / F.lit(0.5))
-    high = _blend(COLOR_ORANGE, COLOR_GREEN, (t - F.lit(0.5)) / F.lit(0.5))
-    channels = [F.when(t < F.lit(0.5), low[i]).otherwise(high[i]) for i in range(3)]
-    return F.format_string("#%02x%02x%02x", *channels)
+def along(place: Column, points: Sequence[float]) -> Column:
+    """Height at ``place`` (0 to 1) of the line through evenly spaced ``points``: the
+    first point plus the part of every rise that lies before the place."""
+    at = place * F.lit(float(len(points) - 1))
+    height = F.lit(float(points[0]))
+    for i, (a, b) in enumerate(zip(points, points[1:])):
+        height = height + F.lit(float(b - a)) * _within(at - F.lit(float(i)))
+    return height
 
 
-def marker_radius(value: Column, vmin: Column, vmax: Column,
-                  low: float = RADIUS_MIN, high: float = RADIUS_MAX) -> Column:
-    """Radius growing with the square root of ``value`` between ``vmin`` and
-    ``vmax``, so a hub does not dwarf every other marker; the midpoint when
-    the range is empty."""
-    v, lo, hi = value.cast("double"), vmin.cast("double"), vmax.cast("double")
-    u = _clamp01((F.sqrt(v) - F.sqrt(lo)) / (F.sqrt(hi) - F.sqrt(lo)))
-    return F.when(hi <= lo, F.lit((low + high) / 2)).otherwise(F.lit(low) + u * F.lit(high - low))
+def color_along(place: Column, colors: Sequence[tuple[int, int, int]] = SERVICE_COLORS) -> Column:
+    """``#rrggbb`` at ``place`` on an even scale of ``colors``, channels rounded down."""
+    return F.format_string("#%02x%02x%02x", *(along(place, channel).cast("int") for channel in zip(*colors)))

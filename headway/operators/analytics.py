@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions import frequency_color, marker_radius
+from headway.functions import MARKER_METRES, along, color_along, place_in_range
 
 PERCENTILES = (0.50, 0.75, 0.90, 0.95, 0.99)
 PERCENTILE_NAMES = ("p50", "p75", "p90", "p95", "p99")
@@ -92,7 +92,7 @@ def default_threshold(mart: DataFrame) -> Column:
 
 def threshold_rank(mart: DataFrame, threshold: float | None = None) -> DataFrame:
     """Share of pooled mart rows at or below the threshold (default: the
-    service threshold), unrounded percent."""
+    service threshold), unrounded percent; NULL percent of an empty mart."""
     t = default_threshold(mart) if threshold is None else F.lit(float(threshold))
     v = F.col("buses_per_hour").cast("double")
     return mart.agg(
@@ -102,35 +102,40 @@ def threshold_rank(mart: DataFrame, threshold: float | None = None) -> DataFrame
         t.cast("double").alias("threshold"),
         "rows_at_or_below",
         "rows",
-        (F.lit(100.0) * F.col("rows_at_or_below") / F.col("rows")).alias("percent"),
+        (F.lit(100.0) * F.col("rows_at_or_below") / F.nullif(F.col("rows"), F.lit(0))).alias("percent"),
     )
 
 
-def threshold_rank_curve(mart: DataFrame) -> DataFrame:
-    """Threshold rank at every selectable step ``0.5 k`` up to the range
-    maximum. Rows are counted once per step bucket (``ceil(v / 0.5)``), then
-    accumulated over the steps; the step axis is bounded by the largest
-    frequency, not by the number of rows."""
-    step = THRESHOLD_STEP
-    steps = service_threshold(mart).select(
-        F.explode(F.sequence(F.lit(1), F.floor(F.col("range_max") / F.lit(step)).cast("int"))).alias("k")
-    )
-    buckets = (
-        mart.groupBy(F.ceil(F.col("buses_per_hour").cast("double") / F.lit(step)).cast("int").alias("k"))
+def threshold_rank_curve(mart: DataFrame, block_steps: int = 10_000) -> DataFrame:
+    """Threshold rank at every selectable step ``0.5 k`` up to the range maximum.
+
+    The number of steps follows the largest frequency, which grows with the
+    feed. So the steps are dealt into blocks: the rows of the blocks before a
+    step's own are added first, then those within its block, and no task
+    handles more than a block. Only the range maximum reaches the driver."""
+    spark = mart.sparkSession
+    step = F.lit(THRESHOLD_STEP)
+    last = int(service_threshold(mart).first()["range_max"] / THRESHOLD_STEP)
+    block = F.floor(F.col("k") / F.lit(block_steps)).alias("block")
+    counts = (
+        mart.groupBy(F.ceil(F.col("buses_per_hour").cast("double") / step).cast("bigint").alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = spark.range(0, last // block_steps + 1).select(F.col("id").alias("block")).join(
+        counts.groupBy(block).agg(F.sum("n").alias("n")), "block", "left"
+    ).select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("block").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = mart.select(F.count(F.lit(1))).scalar()
-    running = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        steps.join(buckets, "k", "full")
-        .select("k", F.coalesce("n", F.lit(0)).alias("n"))
-        .withColumn("rows_at_or_below", F.sum("n").over(running))
-        .join(steps, "k", "left_semi")
+        spark.range(1, last + 1).select(F.col("id").alias("k")).join(counts, "k", "left")
+        .select("k", "n", block).join(blocks, "block")
+        .withColumn("rows_at_or_below", F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0)))
         .select(
-            (F.col("k") * F.lit(step)).alias("threshold"),
-            F.col("rows_at_or_below").cast("bigint").alias("rows_at_or_below"),
+            (F.col("k") * step).alias("threshold"),
+            "rows_at_or_below",
             total.alias("rows"),
-            (F.lit(100.0) * F.col("rows_at_or_below") / total).alias("percent"),
+            (F.lit(100.0) * F.col("rows_at_or_below") / F.nullif(total, F.lit(0))).alias("percent"),
         )
     )
 
@@ -227,8 +232,10 @@ def coverage_map_layer(mart: DataFrame, day_type: str = "weekday", threshold: fl
     vmin, vmax = bounds["least"], bounds["greatest"]
     return rows.select(
         "stop_id", "stop_name", "stop_lat", "stop_lon", "buses_per_hour", "total_visits",
-        frequency_color(F.col("buses_per_hour"), t).alias("color"),
-        marker_radius(F.col("total_visits"), vmin, vmax).alias("radius"),
+        color_along(place_in_range(F.col("buses_per_hour"), F.lit(0.0), t, if_empty=0.0)).alias("color"),
+        # By the square root, so that a hub does not dwarf every other marker.
+        along(place_in_range(F.sqrt("total_visits"), F.sqrt(vmin), F.sqrt(vmax), if_empty=0.5),
+              MARKER_METRES).alias("radius"),
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import service_hour, service_interval
+from headway.operators.staging import located_stops, typed_stops
 
 MART_COLUMNS = (
     "stop_id", "stop_name", "stop_lat", "stop_lon", "day_type", "total_visits",
@@ -112,3 +113,12 @@ def stop_frequency(fact: DataFrame, stops: DataFrame) -> DataFrame:
     coordinates) drop out; no zero rows are made for day types without
     visits."""
     return stop_visit_summary(fact).join(dim_stops(stops), "stop_id").select(*MART_COLUMNS)
+
+
+def stop_frequency_from_raw_stops(fact: DataFrame, raw_stops: DataFrame) -> DataFrame:
+    """The same mart with stop attributes straight from the raw stops. A stop with
+    visits is called by in-scope trips, so the calls need not be read a second
+    time to tell which stops are; and only those are typed."""
+    visits = stop_visit_summary(fact)
+    met = visits.join(located_stops(raw_stops).select("stop_id", "stop_name", "stop_lat", "stop_lon"), "stop_id")
+    return typed_stops(met, *[c for c in visits.columns if c != "stop_id"]).select(*MART_COLUMNS)

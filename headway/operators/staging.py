@@ -77,15 +77,22 @@ def stg_stops(raw_stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     semi-join tests existence against distinct stop ids, de-duplicated on the
     map side first so a hub stop's calls never pile into one task."""
     called = stop_times.select("stop_id").distinct()
-    return (
-        raw_stops.where((F.col("stop_lat") != F.lit("")) & (F.col("stop_lon") != F.lit("")))
-        .join(called, "stop_id", "left_semi")
-        .select(
-            "stop_id",
-            trim_spaces("stop_name").alias("stop_name"),
-            strict_decimal("stop_lat", name="stops.stop_lat").alias("stop_lat"),
-            strict_decimal("stop_lon", name="stops.stop_lon").alias("stop_lon"),
-        )
+    return typed_stops(located_stops(raw_stops).join(called, "stop_id", "left_semi"))
+
+
+def located_stops(raw_stops: DataFrame) -> DataFrame:
+    """Raw stop rows that have both coordinates, still as text."""
+    return raw_stops.where((F.col("stop_lat") != F.lit("")) & (F.col("stop_lon") != F.lit("")))
+
+
+def typed_stops(located: DataFrame, *others: str) -> DataFrame:
+    """Stop columns with trimmed names and exact coordinates, then ``others``."""
+    return located.select(
+        "stop_id",
+        trim_spaces("stop_name").alias("stop_name"),
+        strict_decimal("stop_lat", name="stops.stop_lat").alias("stop_lat"),
+        strict_decimal("stop_lon", name="stops.stop_lon").alias("stop_lon"),
+        *others,
     )
 
 

@@ -21,9 +21,10 @@ def stop_frequency_all_agencies(raw: RawFeed) -> DataFrame:
 
     Equivalent to building each agency's mart and stacking them, but every
     raw table is scanned once and the agency rides along as a join key. Other
-    operators' feeds carry malformed values, so typing here is lenient: a call
-    whose arrival text does not read as a service-day time still counts as a
-    visit but adds no active hour, and a stop whose coordinates do not read
+    operators' feeds carry malformed values, so typing here is lenient: calls
+    whose arrival text does not read as a service-day time are counted apart, as
+    ``untimed_visits``, and take no part in the frequency (NULL where a stop has
+    no other calls); and a stop whose coordinates do not read
     as numbers is treated like one with blank coordinates.
     """
     routes = raw.routes.where(F.col("agency_id").isNotNull()).select("route_id", "agency_id")
@@ -47,24 +48,24 @@ def stop_frequency_all_agencies(raw: RawFeed) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"), F.min("arrival_interval").alias("first_visit"),
              F.max("arrival_interval").alias("last_visit"))
         .groupBy("agency_id", "stop_id", "day_type")
-        .agg(F.sum("visits").alias("total_visits"), F.count("hour").alias("active_hours"),
+        .agg(F.coalesce(F.sum(F.when(F.col("hour").isNotNull(), F.col("visits"))), F.lit(0)).alias("total_visits"),
+             F.coalesce(F.sum(F.when(F.col("hour").isNull(), F.col("visits"))), F.lit(0)).alias("untimed_visits"),
+             F.count("hour").alias("active_hours"),
              F.min("first_visit").alias("first_visit"), F.max("last_visit").alias("last_visit"))
     )
-    called = calls.select("agency_id", "stop_id").distinct()
     stops = (
         raw.stops.where((F.col("stop_lat") != F.lit("")) & (F.col("stop_lon") != F.lit("")))
-        .join(called, "stop_id")
         .select(
-            "agency_id", "stop_id", trim_spaces("stop_name").alias("stop_name"),
+            "stop_id", trim_spaces("stop_name").alias("stop_name"),
             F.col("stop_lat").try_cast("decimal(18,12)").alias("stop_lat"),
             F.col("stop_lon").try_cast("decimal(18,12)").alias("stop_lon"),
         )
         .where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull())
     )
-    return summary.join(stops, ["agency_id", "stop_id"]).select(
+    return summary.join(stops, "stop_id").select(
         "agency_id", "stop_id", "stop_name", "stop_lat", "stop_lon", "day_type", "total_visits",
-        "active_hours", buses_per_hour(F.col("total_visits"), F.col("active_hours")).alias("buses_per_hour"),
-        "first_visit", "last_visit",
+        "active_hours", buses_per_hour(F.col("total_visits"), F.nullif(F.col("active_hours"), F.lit(0))).alias("buses_per_hour"),
+        "first_visit", "last_visit", "untimed_visits",
     )
 
 

@@ -13,6 +13,7 @@ replace whole partitions.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -51,15 +52,15 @@ class IngestPaths:
 
 def utc_now() -> _dt.datetime:
     """The run's load time, to the microsecond, in UTC."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def ingest(spark: SparkSession, archives: DataFrame, paths: IngestPaths,
-           loaded_at: _dt.datetime | None = None, date: str | None = None) -> DataFrame:
-    """Land ``archives`` (without force), load each feed's chosen snapshot
+           loaded_at: _dt.datetime | None = None, date: str | None = None, force: bool = False) -> DataFrame:
+    """Land ``archives`` (replacing stored dates with ``force``), load each feed's chosen snapshot
     (``date`` or the latest) as raw tables and return the load summary."""
     loaded_at = loaded_at or utc_now()
-    store = land_snapshots(spark, archives, paths.store)
+    store = land_snapshots(spark, archives, paths.store, force)
     chosen = selected_archives(store, select_snapshots(store, date))
     members = archive_members(chosen)
     loaded = refresh_raw_tables(spark, chosen, members, paths.raw, loaded_at)
@@ -69,15 +70,15 @@ def ingest(spark: SparkSession, archives: DataFrame, paths: IngestPaths,
 def raw_feed_of(spark: SparkSession, raw_root: str, feed_id: str) -> RawFeed:
     """One feed's loaded raw tables as model inputs."""
     manifest = {
-        r["table_name"]: list(r["columns"])
+        r["table_name"]: (list(r["columns"]), r["load_id"])
         for r in read_manifest(spark, raw_root).where(F.col("feed_id") == F.lit(feed_id))
-        .select("table_name", "columns").collect()
+        .select("table_name", "columns", "load_id").collect()
     }
     tables = {}
     for name in MODEL_INPUTS:
         if name not in manifest:
             raise LookupError(f"feed {feed_id!r} has no loaded table {name!r}")
-        df = read_loaded_table(spark, raw_root, feed_id, name, manifest[name])
+        df = read_loaded_table(spark, raw_root, feed_id, name, *manifest[name])
         for c in MODEL_INPUT_COLUMNS[name]:
             if c not in df.columns:
                 df = df.withColumn(c, F.lit(None).cast("string"))
@@ -86,17 +87,18 @@ def raw_feed_of(spark: SparkSession, raw_root: str, feed_id: str) -> RawFeed:
 
 
 def _namespace_prefix(feed_id: str) -> str:
-    return "feed_" + re.sub(r"[^A-Za-z0-9_]", "_", feed_id) + "_"
+    """A readable name that no other feed shares."""
+    return f"feed_{re.sub(r'[^A-Za-z0-9]', '_', feed_id)}_{hashlib.sha256(feed_id.encode()).hexdigest()[:10]}_"
 
 
 def refresh(spark: SparkSession, archives: DataFrame, paths: IngestPaths, models_root: str,
             agency_id: str, loaded_at: _dt.datetime | None = None, date: str | None = None,
-            fail_on_violation: bool = True) -> DataFrame:
+            fail_on_violation: bool = True, force: bool = False) -> DataFrame:
     """The daily refresh: ingest, then per feed build and publish the models
     of ``agency_id``, then run the fifty checks on the published models.
     Returns the check report with ``feed_id``; it is written before any
     failure is raised, and published tables stay published."""
-    ingest(spark, archives, paths, loaded_at, date).collect()
+    ingest(spark, archives, paths, loaded_at, date, force).collect()
     feeds = [r["feed_id"] for r in read_manifest(spark, paths.raw).select("feed_id").distinct().collect()]
     report_path = f"{models_root.rstrip('/')}/reports/dq_report"
     first = True

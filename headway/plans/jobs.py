@@ -9,6 +9,7 @@ folder, ``spark.checkpoint.dir``) and return the stored result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import analytics, marts, quality
 from headway.plans import coverage
@@ -272,13 +273,13 @@ def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Land every valid archive into an empty store; returns the store."""
-    return _landed(spark, folder, work_dir)[1]
+    return _landed(spark, folder, work_dir)[1].drop("bytes")
 
 
 def snapshot_forced_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Land, then land the same archives again with force; returns the store."""
     root, _ = _landed(spark, folder, work_dir)
-    return snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots", force=True)
+    return snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots", force=True).drop("bytes")
 
 
 def snapshot_selection(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -309,7 +310,8 @@ STOP_FIELDS = ("stop_id", "stop_name", "stop_lat", "stop_lon")
 def raw_csv_scan(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """stop_times.txt of each feed's latest snapshot as raw text rows."""
     _, chosen = _latest(spark, folder, work_dir)
-    return members_mod.member_rows(chosen, "stop_times", STOP_TIME_FIELDS).select("feed_id", *STOP_TIME_FIELDS)
+    return members_mod.member_rows(chosen, "stop_times", STOP_TIME_FIELDS).select(
+        F.col(members_mod.SNAPSHOT_KEYS[0]).alias("feed_id"), *STOP_TIME_FIELDS)
 
 
 def raw_lineage(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -317,7 +319,7 @@ def raw_lineage(spark: SparkSession, folder: str, work_dir: str | None = None,
     """stops.txt of each feed's latest snapshot with lineage columns."""
     _, chosen = _latest(spark, folder, work_dir)
     rows = raw_load.read_members_with_lineage(chosen, "stops", STOP_FIELDS, loaded_at or ingest_plan.utc_now())
-    return rows.select("feed_id", *STOP_FIELDS, *raw_load.LINEAGE_COLUMNS)
+    return rows.select(F.col(members_mod.SNAPSHOT_KEYS[0]).alias("feed_id"), *STOP_FIELDS, *raw_load.LINEAGE_COLUMNS)
 
 
 def _loaded(spark: SparkSession, folder: str, work_dir: str | None, loaded_at=None) -> DataFrame:
@@ -328,7 +330,7 @@ def _loaded(spark: SparkSession, folder: str, work_dir: str | None, loaded_at=No
 
 def raw_full_refresh(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
     """Load each feed's latest snapshot as raw tables; one row per table."""
-    return _loaded(spark, folder, work_dir, loaded_at)
+    return _loaded(spark, folder, work_dir, loaded_at).select("feed_id", "table_name", "columns", "rows")
 
 
 def load_summary(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
@@ -357,7 +359,7 @@ def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | Non
     root = work_dir or new_work_dir(spark, "stream")
     return landing_stream.land_stream_until_caught_up(
         spark, folder, "feed_archives.parquet", f"{root}/snapshots", f"{root}/progress"
-    )
+    ).drop("bytes")
 
 
 def coverage_dashboard(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,

@@ -65,7 +65,7 @@ def build_models(raw: RawFeed, agency_id: str) -> Models:
         dim_routes=marts.dim_routes(routes),
         dim_calendar=marts.dim_calendar(calendar),
         fct_stop_visits=fact,
-        stop_frequency=marts.stop_frequency(fact, dim_stops),
+        stop_frequency=marts.stop_frequency_from_raw_stops(fact, raw.stops),
     )
 
 

@@ -3,7 +3,8 @@
 Marts are stored: each is written as Parquet under ``<target>/marts/<model>``
 and registered as an external table in the catalog namespace of the marts
 layer, so readers never recompute them. Staging and intermediate models stay
-views: they are registered as session views over their lazy plans and
+views: they are registered as session views over their lazy plans, with their
+layer in the name because session views have no namespace, and
 recomputed on every read, as views are. Republishing replaces each model
 whole; the write commits atomically per model, so a failed run leaves the
 previous version readable.
@@ -11,6 +12,7 @@ previous version readable.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,17 +26,19 @@ from headway.plans.models import ALL_MODELS, LAYER_OF, MART_MODELS, Models
 
 @dataclass(frozen=True)
 class PublishTarget:
-    """Where a feed's models are published: a storage root for stored
-    tables and a prefix for the per-layer catalog namespaces."""
+    """Where models are published: a storage root for stored tables and a prefix
+    for catalog names. Without a prefix the names derive from the root, so two
+    targets in one session never share a view or table."""
 
     root: str
     namespace_prefix: str = ""
 
     def namespace(self, layer: str) -> str:
-        return f"{self.namespace_prefix}{layer}"
+        own = self.namespace_prefix or f"m_{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}_"
+        return f"{own}{layer}"
 
     def view_name(self, model: str) -> str:
-        return f"{self.namespace_prefix}{model}"
+        return f"{self.namespace(LAYER_OF[model])}__{model}"
 
     def table_path(self, model: str) -> str:
         return f"{self.root.rstrip('/')}/{LAYER_OF[model]}/{model}"
@@ -52,8 +56,7 @@ def publish_models(spark: SparkSession, models: Models, target: PublishTarget) -
     once. Returns every published model as it now reads (marts from
     storage)."""
     published: dict[str, DataFrame] = {}
-    for layer in ("staging", "intermediate", "marts"):
-        _ensure_namespace(spark, target, layer)
+    _ensure_namespace(spark, target, "marts")
     for name, df in models.as_dict().items():
         if name not in MART_MODELS:
             df.createOrReplaceTempView(target.view_name(name))

@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Members every feed must carry at its root, by exact name.
@@ -74,3 +74,18 @@ def extraction_date(dt: str | Column) -> Column:
     ``latest``, ``2026-02-30``)."""
     c = F.col(dt) if isinstance(dt, str) else dt
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(c, "yyyy-M-d"))
+
+
+def read_archive_tree(spark: SparkSession, root: str, file_name: str = "gtfs.zip") -> DataFrame:
+    """Archives lying as files ``<feed_id>/dt=<date>/<file_name>`` under ``root``, as rows
+    that can be landed: the id is a hash of feed and date, the source is the
+    file's path, and its time of change counts as time of receipt. Only folders
+    labelled with a date written YYYY-MM-DD are read as archives."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", file_name).load(root))
+    place = r"([^/]+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+    feed_id, dt = (F.url_decode(F.regexp_extract("path", place, i)) for i in (1, 2))
+    return files.where(F.col("path").rlike(place)).select(
+        F.xxhash64(feed_id, dt).alias("archive_id"), feed_id.alias("feed_id"), dt.alias("dt"),
+        F.col("path").alias("source_url"), F.col("modificationTime").alias("received_at"), "content",
+    )

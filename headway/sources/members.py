@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -29,6 +30,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, String
 # not starting with a digit.
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\Z")
 _ROWS_PER_CHUNK = 50_000
+_KEPT_SPACE = "\ue000"  # a private character, which no feed uses
+
+# Feed, extraction date and archive of a decoded row.
+SNAPSHOT_KEYS = ("_feed_id", "_snapshot_date", "_archive_id")
 
 MEMBER_SCHEMA = StructType([
     StructField("feed_id", StringType()),
@@ -58,10 +63,10 @@ def _open_text(archive: zipfile.ZipFile, member: str) -> io.TextIOWrapper:
 
 
 def member_header(archive: zipfile.ZipFile, member: str) -> list[str]:
-    """Field names of a member's header, in file order."""
+    """Field names of a member's header, in file order; unnamed fields are left out."""
     with _open_text(archive, member) as text:
         first = next(csv.reader(text, skipinitialspace=True), [])
-    return [name.strip() for name in first]
+    return [name.strip() for name in first if name.strip()]
 
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,43 +89,68 @@ def archive_members(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("feed_id", "dt", "archive_id", "content").mapInPandas(_members, MEMBER_SCHEMA)
 
 
-def _read_chunks(archive: zipfile.ZipFile, member: str, columns: Sequence[str]) -> Iterator[pd.DataFrame]:
-    with archive.open(member) as raw:
-        try:
-            reader = pd.read_csv(
-                raw, dtype=str, keep_default_na=False, na_filter=False, skipinitialspace=True,
-                encoding="utf-8-sig", chunksize=_ROWS_PER_CHUNK, engine="c",
-            )
-        except pd.errors.EmptyDataError:
+class _RecordLines:
+    """Lines for the CSV reader. Spaces that open a record belong to its first field,
+    but the reader would drop them like those after a comma; they are passed
+    as ``_KEPT_SPACE`` and put back afterwards."""
+
+    def __init__(self, lines: Iterator[str]):
+        self.lines = lines
+        self.new_record = True
+
+    def __iter__(self) -> _RecordLines:
+        return self
+
+    def __next__(self) -> str:
+        line = next(self.lines)
+        if self.new_record and line.startswith(" "):
+            rest = line.lstrip(" ")
+            line = _KEPT_SPACE * (len(line) - len(rest)) + rest
+        self.new_record = False
+        return line
+
+
+def read_records(text: Iterator[str], columns: Sequence[str]) -> Iterator[list[str]]:
+    """The fields named ``columns`` of each record after the header. Names match in any
+    case; fields beyond the header are ignored, missing ones are ``''``, and
+    blank lines are no records."""
+    lines = _RecordLines(text)
+    records = csv.reader(lines, skipinitialspace=True)
+    places: dict[str, int] = {}
+    for place, name in enumerate(next(records, [])):
+        places.setdefault(name.strip(" \t" + _KEPT_SPACE).lower(), place)
+    wanted = [places.get(c.lower(), -1) for c in columns]
+    while True:
+        lines.new_record = True
+        record = next(records, None)
+        if record is None:
             return
-        for chunk in reader:
-            chunk.columns = [str(c).strip() for c in chunk.columns]
-            yield chunk.reindex(columns=list(columns)).fillna("")
+        if record:
+            if record[0].startswith(_KEPT_SPACE):
+                record[0] = record[0].replace(_KEPT_SPACE, " ")
+            yield [record[i] if 0 <= i < len(record) else "" for i in wanted]
 
 
 def member_rows(snapshots: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of member ``<table_name>.txt`` of every snapshot that has it at
-    its root, as ``feed_id, dt, archive_id`` plus ``columns`` (all text;
-    a column the member lacks reads ``''``)."""
+    """Rows of member ``<table_name>.txt`` of every snapshot that has it at its root:
+    ``columns`` (all text) after ``SNAPSHOT_KEYS``, which say where a row comes
+    from and whose names no member column takes."""
     member = f"{table_name}.txt"
     if not is_accepted_member(member):
         raise ValueError(f"not a loadable member name: {member!r}")
-    columns = list(columns)
-    schema = StructType(
-        [StructField("feed_id", StringType()), StructField("dt", DateType()), StructField("archive_id", LongType())]
-        + [StructField(c, StringType()) for c in columns]
-    )
+    schema = StructType([StructField(SNAPSHOT_KEYS[0], StringType()), StructField(SNAPSHOT_KEYS[1], DateType()),
+                         StructField(SNAPSHOT_KEYS[2], LongType()), *(StructField(c, StringType()) for c in columns)])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            for feed_id, dt, archive_id, content in batch[["feed_id", "dt", "archive_id", "content"]].itertuples(index=False):
+            for feed_id, dt, archive_id, content in batch.itertuples(index=False):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     if member not in archive.namelist():
                         continue
-                    for chunk in _read_chunks(archive, member, columns):
-                        chunk.insert(0, "archive_id", int(archive_id))
-                        chunk.insert(0, "dt", dt)
-                        chunk.insert(0, "feed_id", feed_id)
-                        yield chunk
+                    with _open_text(archive, member) as text:
+                        records = read_records(text, columns)
+                        while rows := list(itertools.islice(records, _ROWS_PER_CHUNK)):
+                            yield pd.DataFrame([(feed_id, dt, int(archive_id), *r) for r in rows], columns=schema.names)
 
     return snapshots.select("feed_id", "dt", "archive_id", "content").mapInPandas(decode, schema)

@@ -1,41 +1,48 @@
 """The raw text layer: members of the chosen snapshots loaded as tables.
 
 Each accepted member becomes raw table ``table_name`` of its feed, with the
-member's header as columns (all text) plus three lineage columns. Storage is
-one Parquet dataset per table name, partitioned by ``feed_id``, so a load of
+member's header as columns (all text) plus three lineage columns. A load of
 any number of feeds is one Spark job per table name (a handful), not one per
-feed. A load replaces exactly the (table, feed) partitions it writes; tables
-a new snapshot lacks stay as they were. A small manifest, partitioned the
-same way, records each feed's columns, rows, extraction date and load time.
+feed. It writes to new folders and then points the manifest, which is
+partitioned by feed and table, to them. So a load replaces rows and columns of
+the tables it writes, also by no rows at all; tables a new snapshot lacks stay
+as they were; and readers see a failed load not at all.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from headway.sources.members import member_rows
+from headway.sources.members import SNAPSHOT_KEYS, member_rows
 
 LINEAGE_COLUMNS = ("_source_file", "_extraction_date", "_loaded_at")
+_LINEAGE_TYPES = "_source_file string, _extraction_date date, _loaded_at timestamp"
 _MANIFEST = "_tables"
 _MANIFEST_SCHEMA = (
-    "columns array<string>, rows bigint, extraction_date date, loaded_at timestamp, "
-    "feed_id string, table_name string"
+    "columns array<string>, rows bigint, extraction_date date, archive_id bigint, loaded_at timestamp, "
+    "load_id string, feed_id string, table_name string"
 )
 
 
+def load_time(at: _dt.datetime) -> Column:
+    """A run's load time as a timestamp; a time without zone is UTC."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=_dt.timezone.utc)).cast("timestamp")
+
+
 def with_lineage(rows: DataFrame, source_file: str, loaded_at: _dt.datetime) -> DataFrame:
     """Stamp raw rows with their member name, extraction date (the
-    snapshot's ``dt``) and the run's load time, the same for every table of
+    snapshot's) and the run's load time, the same for every table of
     one run."""
     return rows.withColumns({
         "_source_file": F.lit(source_file),
-        "_extraction_date": F.col("dt"),
-        "_loaded_at": F.lit(loaded_at).cast("timestamp"),
+        "_extraction_date": F.col(SNAPSHOT_KEYS[1]),
+        "_loaded_at": load_time(loaded_at),
     })
 
 
@@ -46,46 +53,41 @@ def read_members_with_lineage(snapshots: DataFrame, table_name: str, columns: Se
     return with_lineage(rows, f"{table_name}.txt", loaded_at)
 
 
+def _quoted(columns: Sequence[str]) -> str:
+    return "".join(f"`{c.replace('`', '``')}` string, " for c in columns)
+
+
 def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataFrame, root: str,
                        loaded_at: _dt.datetime) -> DataFrame:
     """Load every accepted member of ``snapshots`` under ``root`` and return
-    the manifest rows of this load: ``feed_id, table_name, columns, rows``.
-
-    ``members`` is the member listing of the same snapshots; it is small (a
-    row per member) and is the only thing collected to plan the writes."""
-    accepted = members.where("accepted").select("feed_id", "table_name", "columns")
-    plan: dict[str, list[str]] = {}
-    for row in accepted.select("table_name", "columns").distinct().collect():
-        known = plan.setdefault(row["table_name"], [])
-        known.extend(c for c in row["columns"] if c not in known)
-    for table_name, columns in sorted(plan.items()):
+    the manifest rows of this load.
+
+    ``members`` is the member listing of the same snapshots; it is stored
+    first, so archives are opened once to list them. Only the distinct headers
+    are collected to plan the writes."""
+    load_id = uuid.uuid4().hex
+    listing = f"{root}/_listings/{load_id}"
+    members.where("accepted").select("feed_id", "dt", "archive_id", "table_name", "columns").write.parquet(listing)
+    accepted = spark.read.schema(
+        "feed_id string, dt date, archive_id bigint, table_name string, columns array<string>").parquet(listing)
+    plan: dict[str, dict[str, str]] = {}
+    for row in accepted.select("table_name", "columns").distinct().orderBy("table_name", "columns").collect():
+        known = plan.setdefault(row["table_name"], {})
+        for c in row["columns"]:
+            known.setdefault(c.lower(), c)  # column names match in any case
+    counts = spark.createDataFrame([], "feed_id string, table_name string, rows bigint")
+    for table_name, names in sorted(plan.items()):
+        columns, path = list(names.values()), f"{root}/{table_name}/{load_id}"
         rows = read_members_with_lineage(snapshots, table_name, columns, loaded_at)
-        (
-            rows.drop("dt", "archive_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_id")
-            .parquet(f"{root}/{table_name}")
-        )
-    written = [
-        spark.read.parquet(f"{root}/{t}").where(
-            F.col("_loaded_at") == F.lit(loaded_at).cast("timestamp")
-        ).groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(t))
-        for t in sorted(plan)
-    ]
-    counts = written[0]
-    for w in written[1:]:
-        counts = counts.unionByName(w)
+        rows.drop(*SNAPSHOT_KEYS[1:]).write.partitionBy(SNAPSHOT_KEYS[0]).parquet(path)
+        stored = spark.read.schema(f"{_quoted(columns)}{_LINEAGE_TYPES}, {SNAPSHOT_KEYS[0]} string").parquet(path)
+        counts = counts.unionByName(stored.groupBy(F.col(SNAPSHOT_KEYS[0]).alias("feed_id")).agg(
+            F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(table_name)))
     loaded = accepted.join(counts, ["feed_id", "table_name"], "left").select(
         F.concat("columns", F.array(*[F.lit(c) for c in LINEAGE_COLUMNS])).alias("columns"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.lit(None).cast("date").alias("extraction_date"),
-        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-        "feed_id", "table_name",
-    )
-    dates = snapshots.select("feed_id", F.col("dt").alias("extraction_date"))
-    loaded = loaded.drop("extraction_date").join(dates, "feed_id").select(
-        "columns", "rows", "extraction_date", "loaded_at", "feed_id", "table_name"
+        F.col("dt").alias("extraction_date"), "archive_id",
+        load_time(loaded_at).alias("loaded_at"), F.lit(load_id).alias("load_id"), "feed_id", "table_name",
     )
     (
         loaded.write.mode("overwrite")
@@ -93,14 +95,12 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataF
         .partitionBy("feed_id", "table_name")
         .parquet(f"{root}/{_MANIFEST}")
     )
-    return read_manifest(spark, root).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp")).select(
-        "feed_id", "table_name", "columns", "rows"
-    )
+    return read_manifest(spark, root).where(F.col("load_id") == load_id)
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw table of every feed: its columns, rows, extraction date and
-    load time. No rows when nothing was loaded."""
+    """Every raw table of every feed: its columns, rows, source archive, load
+    time and the load that wrote it. No rows when nothing was loaded."""
     try:
         return spark.read.schema(_MANIFEST_SCHEMA).option("basePath", f"{root}/{_MANIFEST}").parquet(f"{root}/{_MANIFEST}")
     except AnalysisException:
@@ -108,15 +108,13 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_loaded_table(spark: SparkSession, root: str, feed_id: str, table_name: str,
-                      columns: Sequence[str]) -> DataFrame:
+                      columns: Sequence[str], load_id: str) -> DataFrame:
     """One feed's raw table with exactly its recorded ``columns`` (header
-    names then lineage), read from the feed's partition only."""
-    return (
-        spark.read.option("basePath", f"{root}/{table_name}").option("mergeSchema", "true")
-        .parquet(f"{root}/{table_name}")
-        .where(F.col("feed_id") == F.lit(feed_id))
-        .select(*columns)
-    )
+    names then lineage), read from the feed's part of load ``load_id`` only."""
+    own = columns[:-len(LINEAGE_COLUMNS)]
+    rows = spark.read.schema(f"{_quoted(own)}{_LINEAGE_TYPES}, {SNAPSHOT_KEYS[0]} string").parquet(
+        f"{root}/{table_name}/{load_id}")
+    return rows.where(F.col(SNAPSHOT_KEYS[0]) == F.lit(feed_id)).drop(SNAPSHOT_KEYS[0])
 
 
 def load_summary(loaded: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql.utils import AnalysisException
 
 from headway.sources.archives import extraction_date, validate_archives
 
-STORE_COLUMNS = ("feed_id", "dt", "archive_id", "source_url", "received_at", "content")
 _STORE_FILE_SCHEMA = (
-    "archive_id bigint, source_url string, received_at timestamp, content binary, feed_id string, dt string"
+    "archive_id bigint, source_url string, received_at timestamp, content binary, bytes bigint, "
+    "feed_id string, dt string"
 )
 
 
@@ -28,42 +28,36 @@ class SnapshotNotFound(LookupError):
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Every stored snapshot as ``feed_id, dt, archive_id, source_url,
-    received_at, content``. Partition labels that are not dates are ignored;
+    received_at, content, bytes``. Partition labels that are not dates are ignored;
     an empty or absent store reads as no rows."""
     try:
         raw = spark.read.schema(_STORE_FILE_SCHEMA).option("basePath", root).parquet(root)
     except AnalysisException:
         raw = spark.createDataFrame([], _STORE_FILE_SCHEMA)
     return raw.select(
-        "feed_id", extraction_date("dt").alias("dt"), "archive_id", "source_url", "received_at", "content"
+        "feed_id", extraction_date("dt").alias("dt"), "archive_id", "source_url", "received_at", "content", "bytes"
     ).where(F.col("dt").isNotNull())
 
 
-def landable_archives(archives: DataFrame) -> DataFrame:
-    """Archives that may land: valid, and with a partition label that reads
-    as a date (normalised, so ``2026-8-6`` lands as 2026-08-06)."""
-    verdicts = validate_archives(archives).where("valid").select("archive_id")
+def choose_archives(archives: DataFrame, newest: bool) -> DataFrame:
+    """The archive to land per (feed, date), as ``feed_id, dt, archive_id``: of those
+    that are valid and whose label reads as a date, the earliest received
+    (ties: smaller id) or, with ``newest``, the latest received (ties: larger
+    id). Each archive is opened once; only ids and dates are shuffled."""
+    dated = archives.withColumn("dt", extraction_date("dt")).where(F.col("dt").isNotNull())
+    valid = validate_archives(dated).where("valid").select("archive_id")
+    pick = F.max_by if newest else F.min_by
     return (
-        archives.join(verdicts, "archive_id", "left_semi")
-        .withColumn("dt", extraction_date("dt"))
-        .where(F.col("dt").isNotNull())
+        dated.select("archive_id", "feed_id", "dt", "received_at").join(valid, "archive_id", "left_semi")
+        .groupBy("feed_id", "dt")
+        .agg(pick("archive_id", F.struct("received_at", "archive_id")).alias("archive_id"))
     )
 
 
-def choose_archives(landable: DataFrame, newest: bool) -> DataFrame:
-    """One archive per (feed, date): the earliest received (ties: smaller
-    id) or, with ``newest``, the latest received (ties: larger id). Only ids
-    are shuffled to choose; the bytes join back by id."""
-    order = F.struct("received_at", "archive_id")
-    pick = F.max_by if newest else F.min_by
-    chosen = landable.groupBy("feed_id", "dt").agg(pick("archive_id", order).alias("archive_id"))
-    return landable.join(chosen, ["feed_id", "dt", "archive_id"], "left_semi")
-
-
 def _write(snapshots: DataFrame, root: str, mode: str) -> None:
     (
         snapshots.select(
-            "archive_id", "source_url", "received_at", "content",
+            "archive_id", "source_url", "received_at", "content", F.octet_length("content").cast("bigint").alias("bytes"),
             "feed_id", F.date_format("dt", "yyyy-MM-dd").alias("dt"),
         )
         .repartition("feed_id", "dt")
@@ -79,12 +73,11 @@ def land_snapshots(spark: SparkSession, archives: DataFrame, root: str, force: b
     earliest landable archive of each new (feed, date) lands and stored dates
     are skipped; with force the latest landable archive replaces what each
     of its dates held. Returns the store as it now is."""
-    chosen = choose_archives(landable_archives(archives), newest=force)
-    if force:
-        _write(chosen, root, "overwrite")
-    else:
-        stored = read_store(spark, root).select("feed_id", "dt").distinct()
-        _write(chosen.join(stored, ["feed_id", "dt"], "left_anti"), root, "append")
+    chosen = choose_archives(archives, newest=force)
+    if not force:
+        chosen = chosen.join(read_store(spark, root).select("feed_id", "dt").distinct(), ["feed_id", "dt"], "left_anti")
+    landing = archives.drop("feed_id", "dt").join(chosen, "archive_id")
+    _write(landing, root, "overwrite" if force else "append")
     return read_store(spark, root)
 
 
@@ -111,15 +104,17 @@ def select_snapshots(store: DataFrame, date: str | None = None) -> DataFrame:
 
 
 def selected_archives(store: DataFrame, selection: DataFrame) -> DataFrame:
-    """Stored snapshots (with their bytes) of a selection."""
-    return store.join(selection.select("feed_id", "dt", "archive_id"), ["feed_id", "dt", "archive_id"], "left_semi")
+    """Stored snapshots (with their bytes) of a selection. While the selection is small
+    enough to broadcast, Spark lists its feeds and dates first and reads only
+    their partitions; it does so only beside a comparison, hence the lower bound."""
+    wanted = selection.select("feed_id", "dt", "archive_id").where(F.col("dt") >= F.lit("0001-01-01").cast("date"))
+    return store.join(wanted, ["feed_id", "dt", "archive_id"], "left_semi")
 
 
 def snapshot_catalog(store: DataFrame) -> DataFrame:
-    """Every stored snapshot with its size in bytes, marking each feed's
-    latest. Sizes come from the stored bytes; the bytes themselves are
-    dropped before any shuffle."""
-    sizes = store.select("feed_id", "dt", "archive_id", "received_at", F.octet_length("content").cast("bigint").alias("bytes"))
+    """Every stored snapshot with its size in bytes as recorded at landing,
+    marking each feed's latest."""
+    sizes = store.select("feed_id", "dt", "archive_id", "received_at", "bytes")
     latest = sizes.groupBy("feed_id").agg(F.max("dt").alias("latest"))
     return sizes.join(latest, "feed_id").select(
         "feed_id", "dt", "archive_id", "received_at", "bytes", (F.col("dt") == F.col("latest")).alias("is_latest")

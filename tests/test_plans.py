@@ -2,7 +2,9 @@
 
 from headway.operators import analytics
 from headway.plans.models import build_models
+from headway.sources import snapshots
 from headway.sources.raw_tables import read_raw_feed
+from tests.archives import archives_df
 
 
 def _plan(df) -> str:
@@ -19,6 +21,17 @@ def test_no_python_after_ingest_and_pruned_scans(spark, data_dir):
     assert "ReadSchema: struct<trip_id:string,arrival_time:string,stop_id:string>" in plan
 
 
+def test_mart_reads_the_calls_once(spark, data_dir):
+    mart = build_models(read_raw_feed(spark, f"{data_dir}/sf0.001"), "MTB").stop_frequency
+    assert _plan(mart).count("raw_stop_times.parquet") == 1
+
+
+def test_only_chosen_snapshots_are_read(spark, scratch):
+    store = snapshots.land_snapshots(spark, archives_df(spark), f"{scratch}/store")
+    chosen = snapshots.selected_archives(store, snapshots.select_snapshots(store))
+    assert "dynamicpruning" in _plan(chosen)
+
+
 def test_ranking_is_a_top_n_not_a_global_sort(spark, data_dir):
     mart = build_models(read_raw_feed(spark, f"{data_dir}/sf0.001"), "MTB").stop_frequency
     plan = _plan(analytics.worst_served(mart, "weekday", 15))

@@ -38,7 +38,7 @@ def test_all_agencies_equals_per_agency(spark, data_dir):
 
     raw = read_raw_feed(spark, f"{data_dir}/sf0.001")
     every = stop_frequency_all_agencies(raw)
-    mtb = every.where(F.col("agency_id") == "MTB").drop("agency_id")
+    mtb = every.where(F.col("agency_id") == "MTB").drop("agency_id", "untimed_visits")
     assert sorted(mtb.collect()) == sorted(build_models(raw, "MTB").stop_frequency.collect())
 
 
