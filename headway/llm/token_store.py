@@ -48,7 +48,35 @@ _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _AS_PRINTED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
-def encoder(tokenizer_file: str, remember: int = 400_000) -> tuple[Callable[[str], bytes], int]:
+class _PieceIds(dict):
+    """Ids of pieces of text, each with the space before it, worked out when first asked
+    for; None if a piece's ends are white space, which may belong to a neighbour."""
+
+    def __init__(self, merge: Callable):
+        super().__init__()
+        self.merge = merge
+        self.ends = {end: self.ids_of(end) for end in ",."}
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if piece.isalpha():
+            ids = self.ids_of("Ġ" + piece) if piece.isascii() else self.part_ids(" " + piece)
+        elif piece[-1:] in self.ends and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self.ends[piece[-1]]
+        elif piece and piece == piece.strip():
+            ids = b"".join(map(self.part_ids, _PARTS.findall(" " + piece)))
+        else:
+            ids = None
+        self[piece] = ids
+        return ids
+
+    def part_ids(self, part: str) -> bytes:
+        return self.ids_of(part.encode().decode("latin-1").translate(_AS_PRINTED))
+
+    def ids_of(self, printed: str) -> bytes:
+        return array("I", [token.id for token in self.merge(printed)]).tobytes()
+
+
+def encoder(tokenizer_file: str, remember: int = 1_200_000) -> tuple[Callable[[str], bytes], int]:
     """Function from a text to its ids as little-endian 32-bit integers, equal to
     encoding it whole without special tokens, and the size of the vocabulary."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -65,35 +93,16 @@ def encoder(tokenizer_file: str, remember: int = 400_000) -> tuple[Callable[[str
     before = settings["pre_tokenizer"] or {}
     if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or settings["normalizer"]:
         return whole, size
-    merge = tokenizer.model.tokenize
-    # Ids of a piece with the space before it; None if its ends are white space,
-    # which may belong to a neighbour.
-    ids_of: dict[str, bytes | None] = {}
-
-    def learn(pieces: set[str]) -> None:
-        for p in pieces:
-            if not p or p != p.strip():
-                ids_of[p] = None
-                continue
-            ids = [token.id for part in _PARTS.findall(" " + p)
-                   for token in merge(part.encode().decode("latin-1").translate(_AS_PRINTED))]
-            ids_of[p] = array("I", ids).tobytes()
-
-    def known(pieces: list[str]) -> list[bytes | None]:
-        new = {p for p in pieces if p not in ids_of}
-        if new:
-            if len(ids_of) > remember:
-                ids_of.clear()
-                new = set(pieces)
-            learn(new)
-        return [ids_of[p] for p in pieces]
+    pieces_ids = _PieceIds(tokenizer.model.tokenize)
 
     def encode(text: str) -> bytes:
+        if len(pieces_ids) > remember:
+            pieces_ids.clear()
         first, *pieces = text.split(" ")
-        parts = known(pieces)
+        parts = [pieces_ids[p] for p in pieces]
         if None in parts or first != first.strip():
             first, *pieces = _CUT.split(text)
-            parts = [whole(" " + p) if ids is None else ids for p, ids in zip(pieces, known(pieces))]
+            parts = [whole(" " + p) if pieces_ids[p] is None else pieces_ids[p] for p in pieces]
         return b"".join([whole(first), *parts])
 
     return encode, size
@@ -102,7 +111,7 @@ def encoder(tokenizer_file: str, remember: int = 400_000) -> tuple[Callable[[str
 def find_rules(symbols: np.ndarray, vocabulary: int, min_uses: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs until none occurs ``min_uses`` times. Returns the
     remaining symbols and the rules, one (left, right) row per new symbol. Each
-    round takes all pairs at least an eighth as frequent as the most frequent one."""
+    round takes all pairs at least a 32nd as frequent as the most frequent one."""
     separator = np.uint32(SYMBOLS - 1)
     symbols, rules = symbols.astype(np.uint32), []
     count = vocabulary
@@ -111,12 +120,12 @@ def find_rules(symbols: np.ndarray, vocabulary: int, min_uses: int = 8) -> tuple
         inside = (symbols[:-1] != separator) & (symbols[1:] != separator)
         buckets = (pairs * np.uint32(2654435761)) >> np.uint32(12)
         sizes = np.bincount(buckets[inside], minlength=1 << 20)
-        least = max(min_uses, int(sizes.max()) // 8)
+        least = max(min_uses, int(sizes.max()) // 32)
         at = np.flatnonzero((sizes >= least)[buckets] & inside)
         found, uses = np.unique(pairs[at], return_counts=True)
         if not len(found) or uses.max() < min_uses:
             break
-        least = max(min_uses, int(uses.max()) // 8)
+        least = max(min_uses, int(uses.max()) // 32)
         best = np.argsort(-uses, kind="stable")[:int(separator) - count]
         best = np.sort(best[uses[best] >= least])
         chosen = found[best]
@@ -166,7 +175,7 @@ def unpack(body: bytes, begin: int, end: int, stands_for: list[bytes]) -> bytes:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
-                     block_ids: int = 1_000_000) -> DataFrame:
+                     block_ids: int = 2_000_000) -> DataFrame:
     """Blocks of compressed ids, in ascending order of the documents' ids; see
     ``BLOCKS``. Each document ends with id 0; a null text has no other id. A
     block closes once it has ``block_ids`` ids. Null ids come first, and
