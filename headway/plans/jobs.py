@@ -8,11 +8,14 @@ folder, ``spark.checkpoint.dir``) and return the stored result.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import analytics, marts, quality
-from headway.plans import coverage
+from headway.operators import analytics, marts, quality, service
+from headway.operators.readiness import agency_readiness as unfit_values
+from headway.plans import coverage, history
 from headway.plans.checks import write_check_report
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
@@ -21,7 +24,7 @@ from headway.session import new_work_dir
 from headway.sources import archives as archives_mod
 from headway.sources import members as members_mod
 from headway.sources import raw_load, snapshots
-from headway.sources.raw_tables import RawFeed, read_raw_feed
+from headway.sources.raw_tables import RawFeed, read_raw_feed, read_raw_table
 from headway.streaming import landing as landing_stream
 
 # The scope of the feed's coverage jobs: its metropolitan bus operator. Exact
@@ -174,6 +177,34 @@ def day_type_comparison(spark: SparkSession, folder: str, agency_id: str = DEFAU
     return analytics.day_type_comparison(_mart(spark, folder, agency_id))
 
 
+# How lines, stops and places are served.
+
+def route_frequency(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
+    m = _models(spark, folder, agency_id)[1]
+    return service.route_frequency(m.fct_stop_visits, m.stg_trips, m.service_day_types, m.stg_routes)
+
+
+def stop_service_span(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
+    return service.stop_service_span(_models(spark, folder, agency_id)[1].fct_stop_visits)
+
+
+def calendar_day_frequency(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                           day: _dt.date = _dt.date(2026, 10, 12)) -> DataFrame:
+    raw, m = _models(spark, folder, agency_id)
+    exceptions = read_raw_table(spark, folder, "calendar_dates")
+    return service.calendar_day_frequency(m.stg_stop_times, m.stg_trips, m.stg_calendar, raw.stops, exceptions, day)
+
+
+def walkable_frequency(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                       day_type: str = "weekday", radius_m: float = 400.0) -> DataFrame:
+    return service.walkable_frequency(_mart(spark, folder, agency_id), day_type, radius_m)
+
+
+def agency_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """For every agency, the raw values that would stop its model build."""
+    return unfit_values(read_raw_feed(spark, folder))
+
+
 # Data-quality checks.
 
 def _models_dict(spark: SparkSession, folder: str, agency_id: str) -> dict[str, DataFrame]:
@@ -362,6 +393,52 @@ def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | Non
     ).drop("bytes")
 
 
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/feed_history.parquet")
+
+
+def _load(spark: SparkSession, archives: DataFrame, root: str, date: str | None = None, force: bool = False) -> DataFrame:
+    """One ingest of ``archives``; returns the tables it loaded, with their snapshots."""
+    at = ingest_plan.utc_now()
+    ingest_plan.ingest(spark, archives, ingest_plan.IngestPaths(f"{root}/snapshots", f"{root}/raw"), at, date, force)
+    loaded = raw_load.read_manifest(spark, f"{root}/raw").where(F.col("loaded_at") == raw_load.load_time(at))
+    return loaded.select("feed_id", F.col("extraction_date").alias("dt"), "archive_id", "table_name", "rows")
+
+
+def folder_ingest(spark: SparkSession, tree: str, work_dir: str | None = None) -> DataFrame:
+    """Load each feed's latest valid archive of a tree ``<feed>/dt=<date>/gtfs.zip``."""
+    root = work_dir or new_work_dir(spark, "folder")
+    return _load(spark, archives_mod.read_archive_tree(spark, tree), root).drop("archive_id")
+
+
+def forced_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, date: str | None = None) -> DataFrame:
+    """Ingest, then repair: land the corrected archives (of ``date`` only, if given) over
+    the stored ones and load the raw tables anew."""
+    root = work_dir or new_work_dir(spark, "repair")
+    archives = _history(spark, folder)
+    _load(spark, archives, root)
+    again = archives if date is None else archives.where(archives_mod.extraction_date("dt") == F.to_date(F.lit(date)))
+    return _load(spark, again, root, date, force=True)
+
+
+def _landed_history(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    return snapshots.land_snapshots(spark, _history(spark, folder), f"{root}/snapshots")
+
+
+def frequency_change_between_snapshots(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                                       work_dir: str | None = None) -> DataFrame:
+    """Buses per hour in each feed's latest snapshot against the one before."""
+    root = work_dir or new_work_dir(spark, "change")
+    return history.frequency_change(spark, _landed_history(spark, folder, root), agency_id, f"{root}/members")
+
+
+def timetable_history(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                      work_dir: str | None = None) -> DataFrame:
+    """Every route's timetable versions over all landed snapshots."""
+    root = work_dir or new_work_dir(spark, "history")
+    return history.timetable_history(spark, _landed_history(spark, folder, root), agency_id, f"{root}/members")
+
+
 def coverage_dashboard(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
                        work_dir: str | None = None) -> DataFrame:
     """Every figure of the coverage view for both day types, from one stored
