@@ -19,10 +19,14 @@ Plan notes:
   calls never lands on one reducer. The first level is also the hourly
   profile.
 * Stop attributes are added after aggregation, joining a few rows per stop.
+
+As in staging, ``by`` names columns that keep several feeds apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,31 +39,33 @@ MART_COLUMNS = (
 )
 
 
-def dim_stops(stops: DataFrame) -> DataFrame:
+def dim_stops(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stop dimension: the staged stops as they are (no de-duplication)."""
-    return stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
+    return stops.select(*by, "stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
-def dim_routes(routes: DataFrame) -> DataFrame:
+def dim_routes(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Route dimension: every staged route, with or without trips."""
-    return routes.select("route_id", "route_short_name", "route_long_name", "route_color", "route_text_color")
+    return routes.select(*by, "route_id", "route_short_name", "route_long_name", "route_color", "route_text_color")
 
 
-def dim_calendar(calendar: DataFrame) -> DataFrame:
+def dim_calendar(calendar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Service dimension with the seven day flags and validity dates."""
     return calendar.select(
-        "service_id", "monday", "tuesday", "wednesday", "thursday", "friday",
+        *by, "service_id", "monday", "tuesday", "wednesday", "thursday", "friday",
         "saturday", "sunday", "start_date", "end_date",
     )
 
 
-def fct_stop_visits(stop_times: DataFrame, trips: DataFrame, day_types: DataFrame) -> DataFrame:
+def fct_stop_visits(stop_times: DataFrame, trips: DataFrame, day_types: DataFrame,
+                    by: Sequence[str] = ()) -> DataFrame:
     """One row per staged call, trip row of the same ``trip_id`` and day type
     of that trip's service. Trips whose service has no calendar row or no
     active day drop out; calls at stops without coordinates stay. Times
     become durations since service-day start; unreadable text fails."""
-    trip_days = trips.select("trip_id", "route_id", "service_id").join(day_types, "service_id")
-    return stop_times.join(trip_days.select("trip_id", "route_id", "day_type"), "trip_id").select(
+    trip_days = trips.select(*by, "trip_id", "route_id", "service_id").join(day_types, [*by, "service_id"])
+    return stop_times.join(trip_days.select(*by, "trip_id", "route_id", "day_type"), [*by, "trip_id"]).select(
+        *by,
         "stop_id",
         "trip_id",
         "route_id",
@@ -70,12 +76,12 @@ def fct_stop_visits(stop_times: DataFrame, trips: DataFrame, day_types: DataFram
     )
 
 
-def hourly_visit_profile(fact: DataFrame) -> DataFrame:
+def hourly_visit_profile(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Visits per stop, day type and service-day hour. Hours do not wrap, so
     they may exceed 23 (night trips) and even 47. Also carries the earliest
     and latest arrival of each hour for the mart."""
     return fact.groupBy(
-        "stop_id", "day_type", service_hour("arrival_interval").alias("service_hour")
+        *by, "stop_id", "day_type", service_hour("arrival_interval").alias("service_hour")
     ).agg(
         F.count(F.lit(1)).alias("visits"),
         F.min("arrival_interval").alias("first_visit"),
@@ -91,12 +97,12 @@ def buses_per_hour(total_visits: F.Column, active_hours: F.Column) -> F.Column:
     return F.when(active_hours > 0, exact)
 
 
-def stop_visit_summary(fact: DataFrame) -> DataFrame:
+def stop_visit_summary(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (stop, day type): visits, active hours, first and last visit and
     buses per active hour, before stop attributes are attached."""
     return (
-        hourly_visit_profile(fact)
-        .groupBy("stop_id", "day_type")
+        hourly_visit_profile(fact, by)
+        .groupBy(*by, "stop_id", "day_type")
         .agg(
             F.sum("visits").alias("total_visits"),
             F.count("service_hour").alias("active_hours"),
@@ -107,18 +113,19 @@ def stop_visit_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def stop_frequency(fact: DataFrame, stops: DataFrame) -> DataFrame:
+def stop_frequency(fact: DataFrame, stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequency mart: one row per (stop, day type) group of the fact and
     stop-dimension row of that stop. Stops missing from the dimension (no
     coordinates) drop out; no zero rows are made for day types without
     visits."""
-    return stop_visit_summary(fact).join(dim_stops(stops), "stop_id").select(*MART_COLUMNS)
+    return stop_visit_summary(fact, by).join(dim_stops(stops, by), [*by, "stop_id"]).select(*by, *MART_COLUMNS)
 
 
-def stop_frequency_from_raw_stops(fact: DataFrame, raw_stops: DataFrame) -> DataFrame:
+def stop_frequency_from_raw_stops(fact: DataFrame, raw_stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same mart with stop attributes straight from the raw stops. A stop with
     visits is called by in-scope trips, so the calls need not be read a second
     time to tell which stops are; and only those are typed."""
-    visits = stop_visit_summary(fact)
-    met = visits.join(located_stops(raw_stops).select("stop_id", "stop_name", "stop_lat", "stop_lon"), "stop_id")
-    return typed_stops(met, *[c for c in visits.columns if c != "stop_id"]).select(*MART_COLUMNS)
+    visits = stop_visit_summary(fact, by)
+    stops = located_stops(raw_stops).select(*by, "stop_id", "stop_name", "stop_lat", "stop_lon")
+    met = visits.join(stops, [*by, "stop_id"])
+    return typed_stops(met, *[c for c in visits.columns if c != "stop_id"]).select(*by, *MART_COLUMNS)

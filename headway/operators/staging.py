@@ -9,10 +9,16 @@ Joins to routes and trips are plain inner joins on purpose: a route row that
 repeats multiplies its trips, and a repeated trip multiplies its calls. The
 uniqueness checks report such repeats instead of hiding them. Joins that only
 test existence (stops, calendar) are semi-joins against distinct keys.
+
+Raw tables may hold several feeds at once. ``by`` then names the columns that tell
+them apart (such as ``feed_id``); every join includes them and every model keeps
+them, so rows of different feeds never meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +29,13 @@ WEEKEND = ("saturday", "sunday")
 DAY_TYPES = ("weekday", "weekend")
 
 
-def stg_routes(raw_routes: DataFrame, agency_id: str) -> DataFrame:
+def stg_routes(raw_routes: DataFrame, agency_id: str, by: Sequence[str] = ()) -> DataFrame:
     """Routes of ``agency_id`` (exact, case- and space-sensitive match), with
     trimmed names and an integer route type."""
     return (
         raw_routes.where(F.col("agency_id") == F.lit(agency_id))
         .select(
+            *by,
             "route_id",
             "agency_id",
             trim_spaces("route_short_name").alias("route_short_name"),
@@ -40,12 +47,13 @@ def stg_routes(raw_routes: DataFrame, agency_id: str) -> DataFrame:
     )
 
 
-def stg_trips(raw_trips: DataFrame, routes: DataFrame) -> DataFrame:
+def stg_trips(raw_trips: DataFrame, routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips of the staged routes; a route that repeats multiplies its trips.
     ``direction_id`` is typed, with blank read as NULL."""
     return (
-        raw_trips.join(routes.select("route_id"), "route_id")
+        raw_trips.join(routes.select(*by, "route_id"), [*by, "route_id"])
         .select(
+            *by,
             "trip_id",
             "route_id",
             "service_id",
@@ -56,12 +64,13 @@ def stg_trips(raw_trips: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def stg_stop_times(raw_stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def stg_stop_times(raw_stop_times: DataFrame, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Calls of the staged trips, one per pair of call and trip row. Times
     stay text so the time-range check can still see malformed values."""
     return (
-        raw_stop_times.join(trips.select("trip_id"), "trip_id")
+        raw_stop_times.join(trips.select(*by, "trip_id"), [*by, "trip_id"])
         .select(
+            *by,
             "trip_id",
             "stop_id",
             "arrival_time",
@@ -71,13 +80,13 @@ def stg_stop_times(raw_stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def stg_stops(raw_stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def stg_stops(raw_stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stops called by staged trips that have both coordinates, which become
     exact decimals. Calling a stop many times keeps one row per raw row: the
     semi-join tests existence against distinct stop ids, de-duplicated on the
     map side first so a hub stop's calls never pile into one task."""
-    called = stop_times.select("stop_id").distinct()
-    return typed_stops(located_stops(raw_stops).join(called, "stop_id", "left_semi"))
+    called = stop_times.select(*by, "stop_id").distinct()
+    return typed_stops(located_stops(raw_stops).join(called, [*by, "stop_id"], "left_semi"), *by)
 
 
 def located_stops(raw_stops: DataFrame) -> DataFrame:
@@ -96,13 +105,14 @@ def typed_stops(located: DataFrame, *others: str) -> DataFrame:
     )
 
 
-def stg_calendar(raw_calendar: DataFrame, trips: DataFrame) -> DataFrame:
+def stg_calendar(raw_calendar: DataFrame, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Services used by staged trips. A day flag is true only for the exact
     text ``'1'``; validity dates are parsed but never filter rows."""
-    used = trips.select("service_id").distinct()
+    used = trips.select(*by, "service_id").distinct()
     return (
-        raw_calendar.join(used, "service_id", "left_semi")
+        raw_calendar.join(used, [*by, "service_id"], "left_semi")
         .select(
+            *by,
             "service_id",
             *[F.col(d).eqNullSafe(F.lit("1")).alias(d) for d in WEEKDAYS + WEEKEND],
             strict_date8("start_date", "calendar.start_date").alias("start_date"),
@@ -111,13 +121,14 @@ def stg_calendar(raw_calendar: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def service_day_types(calendar: DataFrame) -> DataFrame:
+def service_day_types(calendar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per service and day type it runs on: ``weekday`` if any of
     Monday to Friday, ``weekend`` if Saturday or Sunday. A service gets zero,
     one or two rows in a single pass over the calendar."""
     weekday = F.when(F.greatest(*[F.col(d) for d in WEEKDAYS]), F.lit("weekday"))
     weekend = F.when(F.greatest(*[F.col(d) for d in WEEKEND]), F.lit("weekend"))
     return calendar.select(
+        *by,
         "service_id",
         F.explode(F.array_compact(F.array(weekday, weekend))).alias("day_type"),
     )

@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from headway.operators import quality
 
 
-def write_check_report(published: dict[str, DataFrame], agency_id: str, path: str,
-                       feed_id: str | None = None, mode: str = "overwrite") -> None:
-    """Run the fifty checks on published models and write the report.
-
-    Staging models are views, and several checks read each of them; they are
-    persisted for the duration of the checks so the raw joins run once.
-    Persisted blocks lost with an executor are recomputed from lineage."""
-    views = [published[m] for m in ("stg_trips", "stg_stop_times", "stg_stops", "stg_calendar")]
-    cached = {name: (df.persist(StorageLevel.MEMORY_AND_DISK) if df in views else df)
-              for name, df in published.items()}
-    try:
-        report = quality.run_checks(cached, agency_id)
-        if feed_id is not None:
-            report = report.select(F.lit(feed_id).alias("feed_id"), "*")
-        report.write.mode(mode).parquet(path)
-    finally:
-        for df in views:
-            df.unpersist()
+def check_published(published: Mapping[str, DataFrame], agency_id: str, path: str, fail_on_violation: bool,
+                    feeds: DataFrame | None = None) -> DataFrame:
+    """Run the fifty checks (of each of ``feeds``, if given), write the report to ``path`` and
+    return it as stored. With ``fail_on_violation`` any failed check raises
+    :class:`~headway.operators.quality.DataQualityError` after that."""
+    quality.run_checks(published, agency_id, feeds).write.mode("overwrite").parquet(path)
+    report = published["stop_frequency"].sparkSession.read.parquet(path)
+    if fail_on_violation and not report.where("NOT passed").isEmpty():
+        raise quality.DataQualityError(f"data-quality checks failed; report at {path}")
+    return report

@@ -18,7 +18,6 @@ from headway.sources.raw_tables import RawFeed
 from headway.sources.snapshots import selected_archives
 
 SNAPSHOT = ["feed_id", "dt"]
-ID_COLUMNS = ("route_id", "trip_id", "service_id", "stop_id")
 
 
 def _stored_member(spark: SparkSession, archives: DataFrame, table: str, columns: Sequence[str], root: str) -> DataFrame:
@@ -38,21 +37,11 @@ def last_two_snapshots(store: DataFrame) -> DataFrame:
 
 def frequency_change(spark: SparkSession, store: DataFrame, agency_id: str, root: str) -> DataFrame:
     """Buses per hour of each stop and day type in a feed's latest snapshot against the one
-    before. The marts of all feeds and both dates are built as one: ids are
-    extended by feed and date first, and taken apart again in the result."""
+    before. The marts of all feeds and both dates are built as one."""
     chosen = last_two_snapshots(store)
     archives = selected_archives(store, chosen)
-
-    def scoped(table: str) -> DataFrame:
-        columns = MODEL_INPUT_COLUMNS[table]
-        rows = _stored_member(spark, archives, table, columns, root)
-        return rows.select(*(F.to_json(F.struct(*SNAPSHOT, F.col(c).alias("id"))).alias(c) if c in ID_COLUMNS else c
-                             for c in columns))
-
-    mart = stop_frequency_from_raw(RawFeed(**{t: scoped(t) for t in MODEL_INPUT_COLUMNS}), agency_id)
-    origin = F.from_json("stop_id", "feed_id string, dt date, id string")
-    figures = mart.select(origin.alias("origin"), "day_type", "buses_per_hour").select(
-        "origin.feed_id", "origin.dt", F.col("origin.id").alias("stop_id"), "day_type", "buses_per_hour")
+    raw = RawFeed(**{t: _stored_member(spark, archives, t, columns, root) for t, columns in MODEL_INPUT_COLUMNS.items()})
+    figures = stop_frequency_from_raw(raw, agency_id, SNAPSHOT).select(*SNAPSHOT, "stop_id", "day_type", "buses_per_hour")
     dates = chosen.groupBy("feed_id").agg(F.max("dt").alias("latest_dt"), F.min("dt").alias("previous_dt"))
     latest, previous = (F.max(F.when(F.col("dt") == F.col(d), F.col("buses_per_hour"))) for d in ("latest_dt", "previous_dt"))
     return (

@@ -2,8 +2,8 @@
 
 Ingest: validate incoming archives, land them as dated snapshots, pick each
 feed's latest snapshot, list its members and load the accepted ones as raw
-text tables with lineage. Refresh: ingest, then build and publish each
-feed's models for one agency and run all checks on what was published.
+text tables with lineage. Refresh: ingest, then build and publish the models
+of one agency for all feeds and run all checks on what was published.
 
 Every stage writes before the next reads, so a failed stage stops the later
 ones and a rerun resumes safely: landing skips stored dates and raw loads
@@ -13,22 +13,23 @@ replace whole partitions.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.quality import DataQualityError
-from headway.plans.checks import write_check_report
+from headway.plans.checks import check_published
 from headway.plans.models import build_models
 from headway.plans.publish import PublishTarget, publish_models
 from headway.sources.members import archive_members
-from headway.sources.raw_load import load_summary, read_loaded_table, read_manifest, refresh_raw_tables
+from headway.sources.raw_load import (load_summary, read_loaded_feeds, read_loaded_table, read_manifest,
+                                      refresh_raw_tables)
 from headway.sources.raw_tables import MODEL_INPUTS, RawFeed
 from headway.sources.snapshots import land_snapshots, select_snapshots, selected_archives
 
+# What tells the rows of different feeds apart.
+FEED = ["feed_id"]
+
 # Columns each model input must offer; a feed lacking an optional one gets
 # it as NULL.
 MODEL_INPUT_COLUMNS = {
@@ -86,28 +87,21 @@ def raw_feed_of(spark: SparkSession, raw_root: str, feed_id: str) -> RawFeed:
     return RawFeed(**tables)
 
 
-def _namespace_prefix(feed_id: str) -> str:
-    """A readable name that no other feed shares."""
-    return f"feed_{re.sub(r'[^A-Za-z0-9]', '_', feed_id)}_{hashlib.sha256(feed_id.encode()).hexdigest()[:10]}_"
+def raw_feeds(spark: SparkSession, raw_root: str) -> RawFeed:
+    """The loaded raw tables of all feeds as model inputs, each row with its ``feed_id``."""
+    return RawFeed(**{name: read_loaded_feeds(spark, raw_root, name, columns)
+                      for name, columns in MODEL_INPUT_COLUMNS.items()})
 
 
 def refresh(spark: SparkSession, archives: DataFrame, paths: IngestPaths, models_root: str,
             agency_id: str, loaded_at: _dt.datetime | None = None, date: str | None = None,
             fail_on_violation: bool = True, force: bool = False) -> DataFrame:
-    """The daily refresh: ingest, then per feed build and publish the models
-    of ``agency_id``, then run the fifty checks on the published models.
-    Returns the check report with ``feed_id``; it is written before any
-    failure is raised, and published tables stay published."""
-    ingest(spark, archives, paths, loaded_at, date, force).collect()
-    feeds = [r["feed_id"] for r in read_manifest(spark, paths.raw).select("feed_id").distinct().collect()]
-    report_path = f"{models_root.rstrip('/')}/reports/dq_report"
-    first = True
-    for feed_id in sorted(feeds):
-        target = PublishTarget(f"{models_root.rstrip('/')}/feed_id={feed_id}", _namespace_prefix(feed_id))
-        published = publish_models(spark, build_models(raw_feed_of(spark, paths.raw, feed_id), agency_id), target)
-        write_check_report(published, agency_id, report_path, feed_id, "overwrite" if first else "append")
-        first = False
-    report = spark.read.parquet(report_path)
-    if fail_on_violation and not report.where("NOT passed").isEmpty():
-        raise DataQualityError(f"data-quality checks failed; report at {report_path}")
-    return report
+    """The daily refresh: ingest, then build and publish the models of ``agency_id``
+    for all feeds at once, then run the fifty checks of each feed on what was
+    published. Models and report have the column ``feed_id``. The report is written
+    before any failure is raised, and published tables stay published."""
+    ingest(spark, archives, paths, loaded_at, date, force)
+    models = build_models(raw_feeds(spark, paths.raw), agency_id, FEED, f"{models_root.rstrip('/')}/scope")
+    published = publish_models(spark, models, PublishTarget(models_root), FEED)
+    feeds = read_manifest(spark, paths.raw).select(*FEED).distinct()
+    return check_published(published, agency_id, f"{models_root.rstrip('/')}/reports/dq_report", fail_on_violation, feeds)

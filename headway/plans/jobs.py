@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headway.operators import analytics, marts, quality, service
 from headway.operators.readiness import agency_readiness as unfit_values
 from headway.plans import coverage, history
-from headway.plans.checks import write_check_report
+from headway.plans.checks import check_published
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
 from headway.plans import ingest as ingest_plan
@@ -39,8 +39,8 @@ def _models(spark: SparkSession, folder: str, agency_id: str) -> tuple[RawFeed,
 
 def _published(spark: SparkSession, folder: str, agency_id: str,
                work_dir: str | None) -> tuple[PublishTarget, dict[str, DataFrame]]:
-    _, models = _models(spark, folder, agency_id)
     target = PublishTarget(work_dir or new_work_dir(spark, "models"))
+    models = build_models(read_raw_feed(spark, folder), agency_id, scope_dir=f"{target.root}/scope")
     return target, publish_models(spark, models, target)
 
 
@@ -207,24 +207,24 @@ def agency_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 # Data-quality checks.
 
-def _models_dict(spark: SparkSession, folder: str, agency_id: str) -> dict[str, DataFrame]:
-    return _models(spark, folder, agency_id)[1].as_dict()
+def _checked(report, spark: SparkSession, folder: str, agency_id: str) -> DataFrame:
+    return report(_published(spark, folder, agency_id, None)[1], quality.model_checks(agency_id))
 
 
 def dq_not_null(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    return quality.not_null_report(_models_dict(spark, folder, agency_id), quality.model_checks(agency_id))
+    return _checked(quality.not_null_report, spark, folder, agency_id)
 
 
 def dq_unique(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    return quality.unique_report(_models_dict(spark, folder, agency_id), quality.model_checks(agency_id))
+    return _checked(quality.unique_report, spark, folder, agency_id)
 
 
 def dq_accepted_values(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    return quality.accepted_values_report(_models_dict(spark, folder, agency_id), quality.model_checks(agency_id))
+    return _checked(quality.accepted_values_report, spark, folder, agency_id)
 
 
 def dq_relationships(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    return quality.relationships_report(_models_dict(spark, folder, agency_id), quality.model_checks(agency_id))
+    return _checked(quality.relationships_report, spark, folder, agency_id)
 
 
 def dq_unique_grain(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
@@ -255,12 +255,7 @@ def dq_report(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
     check raises :class:`~headway.operators.quality.DataQualityError` after
     the report is written."""
     target, published = _published(spark, folder, agency_id, work_dir)
-    report_path = f"{target.root}/reports/dq_report"
-    write_check_report(published, agency_id, report_path)
-    report = spark.read.parquet(report_path)
-    if fail_on_violation and not report.where("NOT passed").isEmpty():
-        raise quality.DataQualityError(f"data-quality checks failed; report at {report_path}")
-    return report
+    return check_published(published, agency_id, f"{target.root}/reports/dq_report", fail_on_violation)
 
 
 # Building and publishing.
@@ -377,8 +372,8 @@ def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, l
 
 def feed_refresh(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
                  work_dir: str | None = None, loaded_at=None, fail_on_violation: bool = False) -> DataFrame:
-    """Ingest, build and publish each feed's models, then run all checks;
-    returns the per-feed check report."""
+    """Ingest, build and publish the models of all feeds, then run all checks;
+    returns the check report of every feed."""
     root = work_dir or new_work_dir(spark, "refresh")
     paths = ingest_plan.IngestPaths(store=f"{root}/snapshots", raw=f"{root}/raw")
     return ingest_plan.refresh(spark, _archives(spark, folder), paths, f"{root}/models", agency_id,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -43,17 +44,28 @@ class Models:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def build_models(raw: RawFeed, agency_id: str) -> Models:
+def build_models(raw: RawFeed, agency_id: str, by: Sequence[str] = (), scope_dir: str | None = None) -> Models:
     """Staging, day types, the three dimensions, the fact and the mart for
-    ``agency_id`` from the raw text tables."""
-    routes = staging.stg_routes(raw.routes, agency_id)
-    trips = staging.stg_trips(raw.trips, routes)
-    stop_times = staging.stg_stop_times(raw.stop_times, trips)
-    stops = staging.stg_stops(raw.stops, stop_times)
-    calendar = staging.stg_calendar(raw.calendar, trips)
-    day_types = staging.service_day_types(calendar)
-    dim_stops = marts.dim_stops(stops)
-    fact = marts.fct_stop_visits(stop_times, trips, day_types)
+    ``agency_id`` from the raw text tables. ``by`` names columns of the raw tables
+    that keep several feeds apart.
+
+    With ``scope_dir`` the rows in scope are written there, and all models read
+    them from there: the way to go when more than one model is needed."""
+    def scoped(name: str, df: DataFrame) -> DataFrame:
+        if scope_dir is None:
+            return df
+        path = f"{scope_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    routes = staging.stg_routes(raw.routes, agency_id, by)
+    trips = scoped("trips", staging.stg_trips(raw.trips, routes, by))
+    stop_times = scoped("stop_times", staging.stg_stop_times(raw.stop_times, trips, by))
+    stops = scoped("stops", staging.stg_stops(raw.stops, stop_times, by))
+    calendar = scoped("calendar", staging.stg_calendar(raw.calendar, trips, by))
+    day_types = staging.service_day_types(calendar, by)
+    dim_stops = marts.dim_stops(stops, by)
+    fact = marts.fct_stop_visits(stop_times, trips, day_types, by)
     return Models(
         stg_routes=routes,
         stg_trips=trips,
@@ -62,13 +74,13 @@ def build_models(raw: RawFeed, agency_id: str) -> Models:
         stg_calendar=calendar,
         service_day_types=day_types,
         dim_stops=dim_stops,
-        dim_routes=marts.dim_routes(routes),
-        dim_calendar=marts.dim_calendar(calendar),
+        dim_routes=marts.dim_routes(routes, by),
+        dim_calendar=marts.dim_calendar(calendar, by),
         fct_stop_visits=fact,
-        stop_frequency=marts.stop_frequency_from_raw_stops(fact, raw.stops),
+        stop_frequency=marts.stop_frequency_from_raw_stops(fact, raw.stops, by),
     )
 
 
-def stop_frequency_from_raw(raw: RawFeed, agency_id: str) -> DataFrame:
+def stop_frequency_from_raw(raw: RawFeed, agency_id: str, by: Sequence[str] = ()) -> DataFrame:
     """The frequency mart straight from the raw tables."""
-    return build_models(raw, agency_id).stop_frequency
+    return build_models(raw, agency_id, by).stop_frequency

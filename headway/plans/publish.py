@@ -3,19 +3,17 @@
 Marts are stored: each is written as Parquet under ``<target>/marts/<model>``
 and registered as an external table in the catalog namespace of the marts
 layer, so readers never recompute them. Staging and intermediate models stay
-views: they are registered as session views over their lazy plans, with their
-layer in the name because session views have no namespace, and
-recomputed on every read, as views are. Republishing replaces each model
-whole; the write commits atomically per model, so a failed run leaves the
-previous version readable.
+views: they are registered as session views, with their layer in the name
+because session views have no namespace. Republishing replaces each model
+whole; after a failed run, publish again.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -49,45 +47,31 @@ def _ensure_namespace(spark: SparkSession, target: PublishTarget, layer: str) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.namespace(layer)}` LOCATION '{location}'")
 
 
-def publish_models(spark: SparkSession, models: Models, target: PublishTarget) -> dict[str, DataFrame]:
+def publish_models(spark: SparkSession, models: Models, target: PublishTarget,
+                   by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Write the marts as tables and register staging and intermediate as
-    views. Marts are written in dependency order and the frequency mart is
-    built from the *stored* fact and stop dimension, so the raw joins run
-    once. Returns every published model as it now reads (marts from
-    storage)."""
+    views. The frequency mart is built from the *stored* fact and stop dimension.
+    Returns every published model as it now reads (marts from storage).
+
+    Build ``models`` with a ``scope_dir``, so that the raw joins run once. Models
+    of several feeds, told apart by the columns ``by``, share one table each, whose
+    files are in order of ``by``: a reader of one feed skips the others' row groups."""
     published: dict[str, DataFrame] = {}
     _ensure_namespace(spark, target, "marts")
     for name, df in models.as_dict().items():
         if name not in MART_MODELS:
             df.createOrReplaceTempView(target.view_name(name))
             published[name] = spark.table(target.view_name(name))
-    # The call table feeds both the stop dimension and the fact; keep the
-    # staged calls and trips while the marts are written so the raw joins run
-    # once (lost blocks are recomputed from lineage).
-    shared = [models.stg_stop_times, models.stg_trips]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_marts(spark, models, target, published)
-    finally:
-        for df in shared:
-            df.unpersist()
-    return {name: published[name] for name in ALL_MODELS}
-
-
-def _write_marts(spark: SparkSession, models: Models, target: PublishTarget,
-                 published: dict[str, DataFrame]) -> None:
-    for name in MART_MODELS:
+            continue
         if name == "stop_frequency":
-            df = marts.stop_frequency(published["fct_stop_visits"], published["dim_stops"])
-        else:
-            df = getattr(models, name)
+            df = marts.stop_frequency(published["fct_stop_visits"], published["dim_stops"], by)
         path = target.table_path(name)
-        df.write.mode("overwrite").format("parquet").save(path)
+        (df.sortWithinPartitions(*by) if by else df).write.mode("overwrite").parquet(path)
         table = f"`{target.namespace('marts')}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
         published[name] = spark.table(table)
+    return published
 
 
 def publish_report(published: dict[str, DataFrame]) -> DataFrame:

@@ -24,6 +24,7 @@ from headway.sources.members import SNAPSHOT_KEYS, member_rows
 LINEAGE_COLUMNS = ("_source_file", "_extraction_date", "_loaded_at")
 _LINEAGE_TYPES = "_source_file string, _extraction_date date, _loaded_at timestamp"
 _MANIFEST = "_tables"
+_LOAD = "_load_id"
 _MANIFEST_SCHEMA = (
     "columns array<string>, rows bigint, extraction_date date, archive_id bigint, loaded_at timestamp, "
     "load_id string, feed_id string, table_name string"
@@ -53,6 +54,10 @@ def read_members_with_lineage(snapshots: DataFrame, table_name: str, columns: Se
     return with_lineage(rows, f"{table_name}.txt", loaded_at)
 
 
+def _load_path(root: str, table_name: str, load_id: str) -> str:
+    return f"{root}/{table_name}/{_LOAD}={load_id}"
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return "".join(f"`{c.replace('`', '``')}` string, " for c in columns)
 
@@ -77,7 +82,7 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataF
             known.setdefault(c.lower(), c)  # column names match in any case
     counts = spark.createDataFrame([], "feed_id string, table_name string, rows bigint")
     for table_name, names in sorted(plan.items()):
-        columns, path = list(names.values()), f"{root}/{table_name}/{load_id}"
+        columns, path = list(names.values()), _load_path(root, table_name, load_id)
         rows = read_members_with_lineage(snapshots, table_name, columns, loaded_at)
         rows.drop(*SNAPSHOT_KEYS[1:]).write.partitionBy(SNAPSHOT_KEYS[0]).parquet(path)
         stored = spark.read.schema(f"{_quoted(columns)}{_LINEAGE_TYPES}, {SNAPSHOT_KEYS[0]} string").parquet(path)
@@ -113,10 +118,20 @@ def read_loaded_table(spark: SparkSession, root: str, feed_id: str, table_name:
     names then lineage), read from the feed's part of load ``load_id`` only."""
     own = columns[:-len(LINEAGE_COLUMNS)]
     rows = spark.read.schema(f"{_quoted(own)}{_LINEAGE_TYPES}, {SNAPSHOT_KEYS[0]} string").parquet(
-        f"{root}/{table_name}/{load_id}")
+        _load_path(root, table_name, load_id))
     return rows.where(F.col(SNAPSHOT_KEYS[0]) == F.lit(feed_id)).drop(SNAPSHOT_KEYS[0])
 
 
+def read_loaded_feeds(spark: SparkSession, root: str, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """``feed_id`` and ``columns`` of one raw table of all feeds, each from the load that its
+    manifest names. A column that a feed's own table lacks is NULL in its rows."""
+    current = read_manifest(spark, root).where(F.col("table_name") == F.lit(table_name)).select(
+        "feed_id", F.col("load_id").alias(_LOAD), F.transform("columns", F.lower).alias("_own"))
+    rows = spark.read.schema(f"{_quoted(columns)}{_LOAD} string, {SNAPSHOT_KEYS[0]} string").parquet(f"{root}/{table_name}")
+    rows = rows.withColumnRenamed(SNAPSHOT_KEYS[0], "feed_id").join(current, ["feed_id", _LOAD])
+    return rows.select("feed_id", *(F.when(F.array_contains("_own", c.lower()), F.col(c)).alias(c) for c in columns))
+
+
 def load_summary(loaded: DataFrame) -> DataFrame:
     """Rows per loaded table, tables per feed and total rows per feed."""
     per_feed = loaded.groupBy("feed_id").agg(

@@ -10,9 +10,11 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from headway.operators.quality import DataQualityError
 from headway.plans import ingest as ingest_plan
+from headway.plans.publish import PublishTarget, read_model
 from headway.sources import archives, members, raw_load, snapshots
-from tests.archives import QUIRKY_STOP_TIMES, archive_rows, archives_df
+from tests.archives import ARCHIVE_SCHEMA, BASE, QUIRKY_STOP_TIMES, archive_rows, archives_df, make_zip
 
 
 def test_verdicts(spark):
@@ -104,3 +106,46 @@ def test_ingest_loads_raw_tables_and_reruns_safely(spark, scratch):
     assert feed.stop_times.columns[:5] == ["trip_id", "stop_sequence", "arrival_time", "departure_time", "stop_id"]
     lineage = feed.stops.select("_source_file", "_extraction_date", "_loaded_at").distinct().collect()
     assert [(r[0], str(r[1]), r[2]) for r in lineage] == [("stops.txt", "2026-08-01", t)]
+
+
+def test_refresh_keeps_feeds_apart(spark, scratch):
+    """Two feeds with the same ids: each gets the models and checks it would get alone."""
+    days = "monday,tuesday,wednesday,thursday,friday,saturday,sunday"
+
+    def feed(agency, calls, route_type="3"):
+        return BASE | {
+            "routes.txt": f"route_id,agency_id,route_short_name,route_long_name,route_type\nR,{agency},1,One,{route_type}\n",
+            "trips.txt": "trip_id,route_id,service_id\nT,R,S\n",
+            "calendar.txt": f"service_id,{days},start_date,end_date\nS,1,1,1,1,1,0,0,20260101,20261231\n",
+            "stops.txt": "stop_id,stop_name,stop_lat,stop_lon\nA,Hub,37.1,-5.9\nB,End,37.2,-5.9\n",
+            "stop_times.txt": "trip_id,stop_id,arrival_time,departure_time,stop_sequence\n" + "".join(
+                f"T,{stop},{at},{at},{i}\n" for i, (stop, at) in enumerate(calls)),
+        }
+
+    contents = {
+        "one": feed("X", [("A", "08:00:00"), ("B", "08:10:00"), ("A", "08:20:00")]),
+        "two": feed("X", [("A", "09:00:00"), ("C", "09:10:00")], route_type="4"),
+        "none": feed("Y", [("A", "NA")]),
+    }
+    archives = spark.createDataFrame(
+        [(i, name, "2026-08-01", "u", dt.datetime(2026, 8, 1, i), make_zip(members))
+         for i, (name, members) in enumerate(contents.items())], ARCHIVE_SCHEMA)
+    paths = ingest_plan.IngestPaths(f"{scratch}/store", f"{scratch}/raw")
+
+    def run(**options):
+        rows = ingest_plan.refresh(spark, archives, paths, f"{scratch}/models", "X", **options).collect()
+        assert len(rows) == 150
+        return {(r.feed_id, r.model, r.check, r.column): r.failures for r in rows if not r.passed}
+
+    failed = {
+        ("two", "stg_routes", "accepted_values", "route_type"): 1,
+        ("two", "stg_stop_times", "relationships", "stop_id"): 1,
+        ("two", "fct_stop_visits", "relationships", "stop_id"): 1,
+    }
+    assert run(fail_on_violation=False) == failed
+    assert run(fail_on_violation=False, force=True) == failed
+    mart = read_model(spark, PublishTarget(f"{scratch}/models"), "stop_frequency")
+    assert {(r.feed_id, r.stop_id, r.day_type): r.total_visits for r in mart.collect()} == {
+        ("one", "A", "weekday"): 2, ("one", "B", "weekday"): 1, ("two", "A", "weekday"): 1}
+    with pytest.raises(DataQualityError):
+        run()

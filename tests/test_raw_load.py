@@ -5,8 +5,6 @@ import io
 import os
 import time
 
-import pytest
-
 from headway.plans import ingest as ingest_plan
 from headway.sources.archives import read_archive_tree
 from headway.sources.members import read_records
@@ -85,8 +83,3 @@ def test_archive_files_ingest_like_rows(spark, scratch):
         ("north", t): n for t, n in
         {"agency": 1, "routes": 1, "trips": 1, "stop_times": 2, "stops": 2, "calendar": 1, "calendar_dates": 0}.items()}
     assert {str(r.extraction_date) for r in read_manifest(spark, paths.raw).collect()} == {"2026-08-02"}
-
-
-@pytest.mark.parametrize("feeds", [("a-b", "a_b"), ("x", "X")])
-def test_feeds_never_share_names(feeds):
-    assert len({ingest_plan._namespace_prefix(f).lower() for f in feeds}) == 2
