@@ -49,21 +49,30 @@ _AS_PRINTED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not i
 
 
 class _PieceIds(dict):
-    """Ids of pieces of text, each with the space before it, worked out when first asked
-    for; None if a piece's ends are white space, which may belong to a neighbour."""
+    """Ids of pieces of text, each with what comes ``before`` it (a space or nothing), worked
+    out when first asked for; None if a piece's ends are white space, which may
+    belong to a neighbour."""
 
-    def __init__(self, merge: Callable):
+    def __init__(self, merge: Callable, before: str = " "):
         super().__init__()
-        self.merge = merge
+        self.merge, self.before = merge, before
+        self.printed_before = before.translate(_AS_PRINTED)
         self.ends = {end: self.ids_of(end) for end in ",."}
+        self.line_feed = self.part_ids("\n")
+        self.line_starts = _PieceIds(merge, "") if before else self
 
     def __missing__(self, piece: str) -> bytes | None:
         if piece.isalpha():
-            ids = self.ids_of("Ġ" + piece) if piece.isascii() else self.part_ids(" " + piece)
+            ids = self.ids_of(self.printed_before + piece) if piece.isascii() else self.part_ids(self.before + piece)
         elif piece[-1:] in self.ends and piece[:-1].isalpha():
             ids = self[piece[:-1]] + self.ends[piece[-1]]
         elif piece and piece == piece.strip():
-            ids = b"".join(map(self.part_ids, _PARTS.findall(" " + piece)))
+            first, *lines = piece.split("\n")
+            if lines:  # rarely met again, unlike the words on either side of the line feed
+                parts = [self[first], *(self.line_starts[line] for line in lines)]
+                if None not in parts:
+                    return self.line_feed.join(parts)
+            ids = b"".join(map(self.part_ids, _PARTS.findall(self.before + piece)))
         else:
             ids = None
         self[piece] = ids
@@ -96,8 +105,9 @@ def encoder(tokenizer_file: str, remember: int = 1_200_000) -> tuple[Callable[[s
     pieces_ids = _PieceIds(tokenizer.model.tokenize)
 
     def encode(text: str) -> bytes:
-        if len(pieces_ids) > remember:
+        if len(pieces_ids) + len(pieces_ids.line_starts) > remember:
             pieces_ids.clear()
+            pieces_ids.line_starts.clear()
         first, *pieces = text.split(" ")
         parts = [pieces_ids[p] for p in pieces]
         if None in parts or first != first.strip():
