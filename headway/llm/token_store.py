@@ -18,6 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,11 @@ class _PieceIds(dict):
         return array("I", [token.id for token in self.merge(printed)]).tobytes()
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_file: str, remember: int = 1_200_000) -> tuple[Callable[[str], bytes], int]:
     """Function from a text to its ids as little-endian 32-bit integers, equal to
-    encoding it whole without special tokens, and the size of the vocabulary."""
+    encoding it whole without special tokens, and the size of the vocabulary. Tasks of
+    one worker process share it, and with it the words met before."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
