@@ -5,15 +5,13 @@ own CSV reader."""
 import csv
 import datetime as dt
 import io
-import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from headway.operators.quality import DataQualityError
 from headway.plans import ingest as ingest_plan
 from headway.plans.publish import PublishTarget, read_model
-from headway.sources import archives, members, raw_load, snapshots
+from headway.sources import archives, members, snapshots
 from tests.archives import ARCHIVE_SCHEMA, BASE, QUIRKY_STOP_TIMES, archive_rows, archives_df, make_zip
 
 
