@@ -208,7 +208,9 @@ def agency_readiness(spark: SparkSession, folder: str) -> DataFrame:
 # Data-quality checks.
 
 def _checked(report, spark: SparkSession, folder: str, agency_id: str) -> DataFrame:
-    return report(_published(spark, folder, agency_id, None)[1], quality.model_checks(agency_id))
+    """One kind of check. The models are not stored for it: that would type every column,
+    and a bad value in one should not keep the others from being checked."""
+    return report(_models(spark, folder, agency_id)[1].as_dict(), quality.model_checks(agency_id))
 
 
 def dq_not_null(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
