@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -57,15 +58,19 @@ def test_documents_round_trip(spark, tokenizer_file):
 
 
 def plain_matches(text, least=0.8):
-    lines = (text or "").split("\n")
+    """Licences of which any run of words is similar to a template, by trying all runs."""
+    words = re.findall("[a-z0-9]+", (text or "").lower())
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
     found = set()
-    for segment in {*lines, text or ""}:
-        own = set(licenses.template_bigrams(segment))
-        for name, texts in licenses.TEMPLATES.items():
-            for template in texts:
-                known = set(licenses.template_bigrams(template))
-                if own and 2 * len(own & known) / (len(own) + len(known)) >= least:
-                    found.add(name)
+    for name, texts in licenses.TEMPLATES.items():
+        for template in texts:
+            known = set(licenses.template_bigrams(template))
+            for start in (i for i, p in enumerate(pairs) if p in known):
+                own = set()
+                for pair in pairs[start:start + 2 * len(template.split())]:
+                    own.add(pair)
+                    if 2 * len(own & known) / (len(own) + len(known)) >= least:
+                        found.add(name)
     return sorted(found)
 
 
@@ -80,3 +85,27 @@ def test_notices_match_plain_comparison(spark):
     assert rows[2]["license"] == "MIT" and rows[2]["dice"] == 1 and rows[2]["notices"] == ["Released under the MIT License."]
     assert rows[0]["license"] is None and rows[0]["licenses"] == []
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_among_other_words(spark):
+    """Made-up texts whose notices share a line or a comment block with other words."""
+    gpl2, gpl3 = licenses.TEMPLATES["GPL-2.0"][1], licenses.TEMPLATES["GPL-3.0"][1]
+    block = "\n".join(["/*", " * Tool, a program.", " *", *(f" * {line}\n *" for line in re.split("(?<=,) ", gpl3)), " */"])
+    texts = {
+        "Copyright 2020 Foo Inc. All rights reserved.": ("all-rights-reserved", "All rights reserved."),
+        "Copyright (c) 2020 Foo. Released under the MIT License.": ("MIT", "Released under the MIT License."),
+        "int x;\n" + block + "\nint y;": ("GPL-3.0", None),
+        "Tool. " + gpl2 + " See the file.": ("GPL-2.0", gpl2),
+        "Intro " * 500 + licenses.TEMPLATES["MIT"][1].replace("merge, publish,", "merge, print, publish,") + " outro" * 500:
+            ("MIT", None),
+        "All rights are reserved for members of the public who use the software": (None, None),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
+    for i, (text, (name, notice)) in enumerate(texts.items()):
+        assert rows[i]["license"] == name, text
+        assert rows[i]["licenses"] == plain_matches(text)
+        assert notice is None or notice in rows[i]["notices"]
+    twice = "All rights reserved by A. ALL RIGHTS RESERVED by B."
+    row = licenses.scan_licenses(spark.createDataFrame([(1, twice)], "doc_id bigint, text string")).first()
+    assert row["notices"] == ["All rights reserved", "ALL RIGHTS RESERVED"]
