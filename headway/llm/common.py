@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from headway.session import new_work_dir
 
@@ -59,23 +59,46 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column,
-                    max_rows: int, max_chars: int):
-    """At most ``max_rows`` labelled texts with ``max_chars`` characters in all, as a
-    pandas frame (text, label): the rows whose ids hash lowest, so that the
-    choice does not depend on the order of the input. ``keep`` is a condition
-    on ``doc_id``. Null labels are left out."""
-    chosen = (
+                    max_rows: int, max_chars: int, least_rows: int = 100):
+    """About ``max_rows`` labelled texts with ``max_chars`` characters in all at most, as a
+    pandas frame (text, label). ``keep`` is a condition on ``doc_id``. Null labels are
+    left out, and so are texts longer than a fiftieth of ``max_chars``.
+
+    Each label has its share of the rows, but ``least_rows`` if there are so many: those
+    whose ids hash lowest, so that the choice does not depend on the order of the
+    input. Ids and lengths decide; only chosen texts are gathered. A label whose texts
+    are all too long raises ValueError.
+    """
+    longest = max_chars // 50
+    wanted = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & keep)
         .groupBy("doc_id").agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.length("text")]
-    texts = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy(*order).limit(max_rows)
-        .withColumn("so_far", F.sum(F.length("text")).over(
-            Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     )
-    return texts.where(F.col("so_far") <= max_chars).select("text", "label").toPandas()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("chars", F.length("text"))
+    measured = stored(texts.select("doc_id", "chars").join(wanted, "doc_id").distinct(), "labelled-lengths")
+    fits = F.col("chars") <= longest
+    counts = {r["label"]: r["n"] for r in measured.groupBy("label").agg(F.count_if(fits).alias("n")).collect()}
+    missing = sorted(k for k, n in counts.items() if not n)
+    if missing:
+        raise ValueError(f"every text with {label} {missing} has more than {longest} characters")
+
+    rows = []
+    for value, n in sorted(counts.items()):
+        take = min(n, max(least_rows, round(max_rows * n / sum(counts.values()))))
+        order = F.xxhash64("doc_id")
+        # Twice the share is sure to hold enough, and spares sorting the rest.
+        low = F.pmod(order, F.lit(1 << 52)) < min(1.0, 2 * take / n) * (1 << 52)
+        found = (measured.where(fits & low & (F.col("label") == value))
+                 .orderBy(F.pmod(order, F.lit(1 << 52)), "doc_id", "chars").limit(take).collect())
+        rows += [(i / take, *r) for i, r in enumerate(found)]
+    chosen, total = [], 0
+    for place, row in enumerate(sorted(rows, key=lambda r: (r[0], r[3]))):  # labels take turns
+        total += row[2]
+        if total > max_chars:
+            break
+        chosen.append((place, *row[1:]))
+    schema = StructType([StructField("place", LongType()), *measured.schema.fields])
+    picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
+    return (texts.join(picked, ["doc_id", "chars"]).groupBy("place", "label").agg(F.min("text").alias("text"))
+            .select("place", "text", "label").toPandas().sort_values("place")[["text", "label"]])

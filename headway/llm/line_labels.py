@@ -149,8 +149,8 @@ def fit_field(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: f
 def train(docs: DataFrame, labels: DataFrame, keep: Column, max_rows: int = 3_000,
           max_chars: int = 8_000_000) -> LineField:
     """Fit on ``labels.quality``: lines of good documents stand for content, lines of
-    poor ones for boilerplate. Takes at most ``max_rows`` texts with ``max_chars``
-    characters together."""
+    poor ones for boilerplate. Takes about ``max_rows`` texts with ``max_chars``
+    characters together, none longer than a fiftieth of that."""
     sample = labelled_sample(docs, labels, "quality", keep, max_rows, max_chars)
     return fit_field([(describe(t)[1], int(y)) for t, y in zip(sample["text"], sample["label"])])
 

@@ -133,8 +133,9 @@ def fit_sentence_model(texts: list[str], labels: list[int], min_docs: int = 5, m
 
 def train(docs: DataFrame, labels: DataFrame, keep: Column, max_rows: int = 4_000,
           max_chars: int = 12_000_000) -> SentenceModel:
-    """Fit on ``labels.toxic`` of the documents that ``keep`` admits: at most
-    ``max_rows`` texts with ``max_chars`` characters together."""
+    """Fit on ``labels.toxic`` of the documents that ``keep`` admits: about
+    ``max_rows`` texts with ``max_chars`` characters together, none longer than a
+    fiftieth of that."""
     sample = labelled_sample(docs, labels, "toxic", keep, max_rows, max_chars)
     return fit_sentence_model(list(sample["text"]), list(sample["label"]))
 

@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from headway.llm import language, line_labels, quality, toxicity
-from headway.llm.common import fold
+from headway.llm.common import fold, labelled_sample
 
 ODD = [(None, None), (-1, None), (-2, ""), (-3, " \n\t\n"), (-4, "?!"), (-5, "x " * 60_000), (-5, "x " * 60_000)]
 
@@ -46,6 +47,18 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert all(r["score"] < 1e-9 for r in toxicity.score(docs.limit(5), nothing).collect())
 
 
+def test_long_texts_leave_room_in_the_sample(spark):
+    rows = [(i, "x" * (9_000 if i % 3 == 0 else 20)) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i in (1, 3))) for i in range(300)], "doc_id bigint, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", F.lit(True), max_rows=1000, max_chars=8_000)
+    assert len(sample) == 200 and sample["label"].sum() == 1 and set(sample["text"].str.len()) == {20}
+    few = labelled_sample(docs, labels, "toxic", F.lit(True), max_rows=20, max_chars=8_000, least_rows=1)
+    assert len(few) == 21 and few["label"].sum() == 1
+    with pytest.raises(ValueError, match="toxic"):
+        labelled_sample(docs, labels, "toxic", F.col("doc_id") != 1, max_rows=1000, max_chars=8_000)
+
+
 def test_quality_separates_shouting(spark):
     docs, labels = corpus(spark, lambda rng, good: words(rng, 60 + rng.randrange(90)) + "." if good
                           else words(rng, 40 + rng.randrange(90)).upper() + "!!")
