@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.common import stored, with_text_columns
@@ -109,13 +109,15 @@ def build_model(counts: list[tuple[str, str, int]], smoothing: float = 0.5) -> L
     return LanguageModel(languages, known, parts)
 
 
-def train(docs: DataFrame, keep: Column, max_docs: int = 20_000, max_words: int = 40_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``max_docs`` documents that meet ``keep``,
-    chosen by a hash of their ids, and keep the ``max_words`` words that are most
-    frequent within their language. Rows without ``lang`` teach nothing."""
+def train(docs: DataFrame, keep: Column, docs_per_language: int = 5_000, max_words: int = 40_000) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of about ``docs_per_language`` documents of each
+    language that meet ``keep``, chosen by a hash of their ids, or of all if there are
+    fewer. Each language has an equal share of the ``max_words`` words: its most
+    frequent ones. Rows without ``lang`` teach nothing."""
     known = docs.where(F.col("lang").isNotNull() & keep)
-    share = max_docs / max(max_docs, known.count())
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    shares = known.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    sample = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
 
     def count(batches):
         seen: Counter = Counter()
@@ -134,9 +136,10 @@ def train(docs: DataFrame, keep: Column, max_docs: int = 20_000, max_words: int
 
     counts = stored(sample.mapInArrow(count, "lang string, word string, n bigint")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    top = (counts.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "word")
-           .limit(max_words).select("lang", "word", "n"))
+    languages = counts.select("lang").distinct().count()
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = (counts.withColumn("rank", F.row_number().over(order))
+           .where(F.col("rank") <= max(1, max_words // max(1, languages))).select("lang", "word", "n"))
     return build_model([tuple(r) for r in top.toLocalIterator()])
 
 

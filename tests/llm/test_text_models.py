@@ -86,6 +86,15 @@ def test_language_uses_words_then_runs(spark):
     assert {r["lang_pred"] for r in language.identify(docs, empty).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_among_many_documents(spark):
+    rows = [(i, "the thing with nothing", "en") for i in range(3000)]
+    rows += [(3000 + i, "der schnell nicht zwischen", "de") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.train(docs, F.lit(True), 20, max_words=6)
+    assert model.languages == ["de", "en"] and len(model.words) == 6
+    assert model.classifier()("nicht der")[0] == "de" and model.classifier()("nothing")[0] == "en"
+
+
 def test_counts_of_repeats():
     text = "a b c d\na b c x\n\nx y\nx y\n \n "
     counts, features, sizes = line_labels.describe(text)
