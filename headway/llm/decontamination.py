@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.common import with_text_columns
+from headway.session import new_work_dir, remove_work_dir
 
 # Words are runs of ASCII letters and digits and of any other characters
 # outside ASCII; A-Z count as a-z.
@@ -141,17 +142,15 @@ class ItemAutomaton:
         return spans, {name for s in states for name in (short[-s] if s < 0 else self.items_at[s])}
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, block_chars: int) -> list[tuple]:
-    """Broadcasts of (item id, text) rows, each of about ``block_chars`` characters.
+def item_blocks(items: DataFrame, item_id: str, text: str, block_chars: int) -> list[DataFrame]:
+    """(item id, text) rows in blocks, each of about ``block_chars`` characters.
     Null and empty texts, which no document can hold, are left out."""
-    spark = items.sparkSession
     rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"),
                         F.col(text).alias("text")).where(F.length("text") > 0)
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))
     block = F.pmod(F.xxhash64("name", "text"), F.lit(blocks))
-    return [spark.sparkContext.broadcast([tuple(r) for r in rows.where(block == b).collect()])
-            for b in range(blocks)]
+    return [rows.where(block == b) for b in range(blocks)]
 
 
 _BUILT: dict[int, ItemAutomaton] = {}
@@ -175,12 +174,18 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     word spans ``starts`` and ``ends`` (end excluded).
 
     A null text has no words. Rows are not moved. Items beyond
-    ``block_chars`` characters go through the documents in further blocks.
+    ``block_chars`` characters go through the documents in further blocks. Only one
+    block is held in memory: what it finds is stored before the next is collected,
+    and the files of the block before are removed.
     """
+    spark = docs.sparkSession
     names = [prefix + n for n in ("n_words", "n_hit", "items", "starts", "ends")]
     types = ["bigint", "bigint", "array<string>", "array<bigint>", "array<bigint>"]
     blocks = item_blocks(items, item_id, item_text, block_chars)
-    for number, block in enumerate(blocks):
+    before = None
+    for number, rows in enumerate(blocks):
+        block = spark.sparkContext.broadcast([tuple(r) for r in rows.collect()])
+
         def make(block=block):
             automaton = _automaton(block, window)
 
@@ -196,6 +201,14 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
         docs = with_text_columns(docs, text, dict(zip(columns, types)), make)
         if number:
             docs = _merged(docs, names, [n + "__new" for n in names])
+        if number < len(blocks) - 1:
+            path = new_work_dir(spark, "passages")
+            docs.write.parquet(path)
+            docs = spark.read.schema(docs.schema).parquet(path)
+            block.destroy()
+            if before:
+                remove_work_dir(spark, before)
+            before = path
     return docs
 
 

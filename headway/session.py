@@ -44,6 +44,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/headway/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller got from :func:`new_work_dir` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers (the jobs that
     open archives run Python there), as ``--py-files`` would. Zips the

@@ -56,3 +56,12 @@ def test_documents_with_odd_rows_and_several_blocks(spark):
                     (6, clean), (None, clean)}
     assert decontaminate(docs.limit(0), items).count() == 0
     assert decontaminate(docs, items.limit(0)).count() == len(rows)
+
+
+def test_one_block_of_items_at_a_time(spark):
+    items = spark.createDataFrame([(i, f"item number {i} has these words") for i in range(12)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "so item number 3 has these words, item number 7 has these words")],
+                                 "doc_id int, text string")
+    found = find_passages(docs, items, block_chars=100)
+    assert found._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
+    assert found.first()["items"] == ["3", "7"]
