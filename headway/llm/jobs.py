@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import (decontamination, language, licenses, line_labels, mixing, quality, sharding, simhash,
+from headway.llm import (decontamination, filter_audit, language, licenses, line_labels, mixing, quality, sharding, simhash,
                          token_store, toxicity)
 from headway.llm.common import fold, stored
 
@@ -115,3 +115,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(measured, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and order of five document filters: what every filter removes, and how
+    many good and toxic documents are lost to it."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    counts = filter_audit.failed_filters(table(spark, folder, "documents"), labels)
+    return filter_audit.audit_orders(stored(counts, "filter-counts"), "ABCDE")
