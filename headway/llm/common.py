@@ -16,6 +16,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "boolean": pa.bool_(),
+    "binary": pa.binary(),
     "array<bigint>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
 }

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import (decontamination, filter_audit, language, licenses, line_labels, mixing, quality, sharding, simhash,
-                         token_store, toxicity)
+from headway.llm import (decontamination, filter_audit, language, licenses, line_labels, minhash, mixing, quality,
+                         sharding, simhash, token_store, toxicity)
 from headway.llm.common import fold, stored
 
 SHARDS = 40
@@ -123,3 +123,10 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
     counts = filter_audit.failed_filters(table(spark, folder, "documents"), labels)
     return filter_audit.audit_orders(stored(counts, "filter-counts"), "ABCDE")
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the smallest id among the texts that share 85 % of their word runs with
+    it, directly or through others, and whether it is that document."""
+    found = minhash.near_duplicates(table(spark, folder, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
