@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from headway.plans.checks import check_published
 from headway.plans.models import build_models
 from headway.plans.publish import PublishTarget, publish_models
-from headway.sources.members import archive_members
 from headway.sources.raw_load import (load_summary, read_loaded_feeds, read_loaded_table, read_manifest,
                                       refresh_raw_tables)
 from headway.sources.raw_tables import MODEL_INPUTS, RawFeed
-from headway.sources.snapshots import land_snapshots, select_snapshots, selected_archives
+from headway.sources.snapshots import land_snapshots, readable_snapshots, select_snapshots, selected_archives
 
 # What tells the rows of different feeds apart.
 FEED = ["feed_id"]
@@ -59,13 +58,32 @@ def utc_now() -> _dt.datetime:
 def ingest(spark: SparkSession, archives: DataFrame, paths: IngestPaths,
            loaded_at: _dt.datetime | None = None, date: str | None = None, force: bool = False) -> DataFrame:
     """Land ``archives`` (replacing stored dates with ``force``), load each feed's chosen snapshot
-    (``date`` or the latest) as raw tables and return the load summary."""
-    loaded_at = loaded_at or utc_now()
+    (``date`` or the latest) as raw tables and return the load summary.
+
+    Snapshots with a table that cannot be read are passed over: their feed keeps, or
+    gets, the tables of its latest readable snapshot, and no other feed is affected."""
     store = land_snapshots(spark, archives, paths.store, force)
-    chosen = selected_archives(store, select_snapshots(store, date))
-    members = archive_members(chosen)
-    loaded = refresh_raw_tables(spark, chosen, members, paths.raw, loaded_at)
-    return load_summary(loaded)
+    return load_summary(load_chosen(spark, store, paths, loaded_at, date))
+
+
+def load_chosen(spark: SparkSession, store: DataFrame, paths: IngestPaths,
+                loaded_at: _dt.datetime | None = None, date: str | None = None) -> DataFrame:
+    """Load each feed's readable snapshot of ``date``, or its latest, as raw tables; returns their manifest rows."""
+    readable = readable_snapshots(store)
+    return refresh_raw_tables(spark, selected_archives(readable, select_snapshots(readable, date)), paths.raw,
+                              loaded_at or utc_now())
+
+
+def snapshot_states(store: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What became of every landed snapshot after a load with manifest rows ``loaded``: ``quarantined``
+    with the members at fault, ``loaded`` with its tables and rows, or ``superseded``."""
+    tables = loaded.groupBy("feed_id", F.col("extraction_date").alias("dt"), "archive_id").agg(
+        F.count(F.lit(1)).alias("tables_loaded"), F.sum("rows").alias("total_rows"))
+    state = (F.when(F.col("unreadable").isNotNull(), "quarantined").when(F.col("tables_loaded").isNotNull(), "loaded")
+             .otherwise("superseded"))
+    return store.select("feed_id", "dt", "archive_id", "unreadable").join(tables, ["feed_id", "dt", "archive_id"], "left").select(
+        "feed_id", "dt", "archive_id", state.alias("status"), F.col("unreadable").alias("unreadable_members"),
+        "tables_loaded", "total_rows")
 
 
 def raw_feed_of(spark: SparkSession, raw_root: str, feed_id: str) -> RawFeed:

@@ -296,18 +296,18 @@ def _landed(spark: SparkSession, folder: str, work_dir: str | None) -> tuple[str
 
 def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     """One validity verdict per incoming archive."""
-    return archives_mod.validate_archives(_archives(spark, folder))
+    return archives_mod.validate_archives(_archives(spark, folder)).drop("unreadable")
 
 
 def snapshot_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Land every valid archive into an empty store; returns the store."""
-    return _landed(spark, folder, work_dir)[1].drop("bytes")
+    return _landed(spark, folder, work_dir)[1].drop("bytes", "unreadable")
 
 
 def snapshot_forced_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Land, then land the same archives again with force; returns the store."""
     root, _ = _landed(spark, folder, work_dir)
-    return snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots", force=True).drop("bytes")
+    return snapshots.land_snapshots(spark, _archives(spark, folder), f"{root}/snapshots", force=True).drop("bytes", "unreadable")
 
 
 def snapshot_selection(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -351,9 +351,8 @@ def raw_lineage(spark: SparkSession, folder: str, work_dir: str | None = None,
 
 
 def _loaded(spark: SparkSession, folder: str, work_dir: str | None, loaded_at=None) -> DataFrame:
-    root, chosen = _latest(spark, folder, work_dir)
-    listing = members_mod.archive_members(chosen)
-    return raw_load.refresh_raw_tables(spark, chosen, listing, f"{root}/raw", loaded_at or ingest_plan.utc_now())
+    root, store = _landed(spark, folder, work_dir)
+    return ingest_plan.load_chosen(spark, store, ingest_plan.IngestPaths(f"{root}/snapshots", f"{root}/raw"), loaded_at)
 
 
 def raw_full_refresh(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
@@ -372,6 +371,16 @@ def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, l
     return ingest_plan.ingest(spark, _archives(spark, folder), paths, loaded_at)
 
 
+def quarantined_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
+    """Load every feed that can be read from deliveries of mixed quality; returns what
+    became of each snapshot, with the members at fault."""
+    root = work_dir or new_work_dir(spark, "deliveries")
+    archives = spark.read.parquet(f"{folder.rstrip('/')}/feed_deliveries.parquet")
+    store = snapshots.land_snapshots(spark, archives, f"{root}/snapshots")
+    loaded = ingest_plan.load_chosen(spark, store, ingest_plan.IngestPaths(f"{root}/snapshots", f"{root}/raw"), loaded_at)
+    return ingest_plan.snapshot_states(store, loaded)
+
+
 def feed_refresh(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
                  work_dir: str | None = None, loaded_at=None, fail_on_violation: bool = False) -> DataFrame:
     """Ingest, build and publish the models of all feeds, then run all checks;
@@ -387,7 +396,7 @@ def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | Non
     root = work_dir or new_work_dir(spark, "stream")
     return landing_stream.land_stream_until_caught_up(
         spark, folder, "feed_archives.parquet", f"{root}/snapshots", f"{root}/progress"
-    ).drop("bytes")
+    ).drop("bytes", "unreadable")
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

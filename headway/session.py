@@ -45,7 +45,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller got from :func:`new_work_dir` and no longer reads."""
+    """Remove a folder that the caller made under a new, unique name in the same run and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 

@@ -1,9 +1,8 @@
-"""Archive members: listing them and decoding their CSV rows.
+"""Archive members: listing them, unpacking them once and decoding their CSV rows.
 
-Both run in executor Python workers over Arrow batches of stored snapshots;
-a ZIP cannot be split, so parallelism is one archive per task slot. Members
-are streamed in chunks, so no member is ever held whole in memory, and only
-the small member manifest ever reaches the driver.
+A ZIP cannot be split, so one task unpacks an archive. It cuts the members into
+pieces of whole records, a few megabytes each, and from there on a large member is
+the work of many tasks. Only headers ever reach the driver.
 
 CSV rules: header names are unquoted, stripped of a byte-order mark and of
 surrounding white space; fields bind to columns by header name whatever
@@ -23,7 +22,9 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 # A member name usable as a table name: ASCII letters, digits, underscore,
@@ -32,8 +33,21 @@ _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\Z")
 _ROWS_PER_CHUNK = 50_000
 _KEPT_SPACE = "\ue000"  # a private character, which no feed uses
 
+_PIECE_CHARS = 4_000_000
+
 # Feed, extraction date and archive of a decoded row.
 SNAPSHOT_KEYS = ("_feed_id", "_snapshot_date", "_archive_id")
+LINEAGE_COLUMNS = ("_source_file", "_extraction_date", "_loaded_at")
+
+PIECE_SCHEMA = StructType([
+    StructField("feed_id", StringType()),
+    StructField("dt", DateType()),
+    StructField("archive_id", LongType()),
+    StructField("table_name", StringType()),
+    StructField("columns", ArrayType(StringType())),
+    StructField("piece", LongType()),
+    StructField("text", StringType()),
+])
 
 MEMBER_SCHEMA = StructType([
     StructField("feed_id", StringType()),
@@ -58,13 +72,25 @@ def is_accepted_member(member: str) -> bool:
         and bool(_IDENTIFIER.match(table_name_of(member)))
 
 
-def _open_text(archive: zipfile.ZipFile, member: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
+def _open_text(archive: zipfile.ZipFile, member: str, errors: str = "strict") -> io.TextIOWrapper:
+    return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors=errors, newline="")
+
+
+def load_names(header: Sequence[str]) -> list[str | None]:
+    """Column names for the fields of a header, None for fields without a name. A name that
+    occurs before (in any case) or that a raw table needs itself gets a number: ``_2`` and up."""
+    taken = {c.lower() for c in (*LINEAGE_COLUMNS, *SNAPSHOT_KEYS)}
+    names: list[str | None] = []
+    for name in (field.strip(" \t" + _KEPT_SPACE) for field in header):
+        unique = next(n for n in itertools.chain([name], (f"{name}_{i}" for i in itertools.count(2))) if n.lower() not in taken)
+        taken.add(unique.lower() if name else "_")
+        names.append(unique if name else None)
+    return names
 
 
 def member_header(archive: zipfile.ZipFile, member: str) -> list[str]:
     """Field names of a member's header, in file order; unnamed fields are left out."""
-    with _open_text(archive, member) as text:
+    with _open_text(archive, member, errors="replace") as text:
         first = next(csv.reader(text, skipinitialspace=True), [])
     return [name.strip() for name in first if name.strip()]
 
@@ -110,15 +136,14 @@ class _RecordLines:
         return line
 
 
-def read_records(text: Iterator[str], columns: Sequence[str]) -> Iterator[list[str]]:
-    """The fields named ``columns`` of each record after the header. Names match in any
-    case; fields beyond the header are ignored, missing ones are ``''``, and
-    blank lines are no records."""
+def read_records(text: Iterator[str], columns: Sequence[str], names: Sequence[str | None] | None = None) -> Iterator[list[str]]:
+    """The fields named ``columns`` of each record. Without ``names`` the first record is the
+    header. Names match in any case; fields beyond the header are ignored,
+    missing ones are ``''``, and blank lines are no records."""
     lines = _RecordLines(text)
     records = csv.reader(lines, skipinitialspace=True)
-    places: dict[str, int] = {}
-    for place, name in enumerate(next(records, [])):
-        places.setdefault(name.strip(" \t" + _KEPT_SPACE).lower(), place)
+    names = load_names(next(records, [])) if names is None else names
+    places = {name.lower(): place for place, name in enumerate(names) if name}
     wanted = [places.get(c.lower(), -1) for c in columns]
     while True:
         lines.new_record = True
@@ -131,26 +156,76 @@ def read_records(text: Iterator[str], columns: Sequence[str]) -> Iterator[list[s
             yield [record[i] if 0 <= i < len(record) else "" for i in wanted]
 
 
-def member_rows(snapshots: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of member ``<table_name>.txt`` of every snapshot that has it at its root:
-    ``columns`` (all text) after ``SNAPSHOT_KEYS``, which say where a row comes
-    from and whose names no member column takes."""
-    member = f"{table_name}.txt"
-    if not is_accepted_member(member):
-        raise ValueError(f"not a loadable member name: {member!r}")
+def whole_records(lines: Iterator[str]) -> Iterator[str]:
+    """The text of each record, also of one whose quoted fields hold line breaks."""
+    for line in lines:
+        if '"' in line:
+            taken = []
+            ahead = (taken.append(part) or part for part in itertools.chain([line], lines))
+            next(csv.reader(_RecordLines(ahead), skipinitialspace=True))
+            line = "".join(taken)
+        yield line
+
+
+def record_pieces(text: Iterator[str], size: int) -> Iterator[str]:
+    """``text`` cut behind records into pieces of about ``size`` characters, at least one."""
+    records, first = whole_records(text), True
+    while True:
+        piece, length = [], 0
+        for record in records:
+            piece.append(record)
+            length += len(record)
+            if length >= size:
+                break
+        if not piece and not first:
+            return
+        first = False
+        yield "".join(piece)
+
+
+def unpack(snapshots: DataFrame, table_name: str | None = None, piece_chars: int = _PIECE_CHARS) -> DataFrame:
+    """The accepted members of every snapshot, or only ``<table_name>.txt``, as pieces of whole records without
+    the header: ``PIECE_SCHEMA``, where ``columns`` are the load names of the member's fields.
+    A member without records has one empty piece. Every archive is opened once."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        schema = to_arrow_schema(PIECE_SCHEMA)
+        for batch in batches:
+            for row in range(batch.num_rows):  # one archive in Python's memory at a time
+                feed_id, dt, archive_id, content = (column[row].as_py() for column in batch.columns)
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for member in dict.fromkeys(archive.namelist()):
+                        if not is_accepted_member(member) or table_name not in (None, table_name_of(member)):
+                            continue
+                        with _open_text(archive, member) as text:
+                            header = next(whole_records(text), "")
+                            columns = load_names(next(csv.reader(_RecordLines(iter([header])), skipinitialspace=True), []))
+                            for place, piece in enumerate(record_pieces(text, piece_chars)):
+                                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (
+                                    feed_id, dt, archive_id, table_name_of(member), columns, place, piece)))], schema)
+
+    return snapshots.select("feed_id", "dt", "archive_id", "content").mapInArrow(pieces, PIECE_SCHEMA)
+
+
+def piece_rows(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of unpacked pieces: ``columns`` (all text) after ``SNAPSHOT_KEYS``, which say
+    where a row comes from and whose names no member column takes."""
     schema = StructType([StructField(SNAPSHOT_KEYS[0], StringType()), StructField(SNAPSHOT_KEYS[1], DateType()),
                          StructField(SNAPSHOT_KEYS[2], LongType()), *(StructField(c, StringType()) for c in columns)])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            for feed_id, dt, archive_id, content in batch.itertuples(index=False):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    if member not in archive.namelist():
-                        continue
-                    with _open_text(archive, member) as text:
-                        records = read_records(text, columns)
-                        while rows := list(itertools.islice(records, _ROWS_PER_CHUNK)):
-                            yield pd.DataFrame([(feed_id, dt, int(archive_id), *r) for r in rows], columns=schema.names)
+            for feed_id, dt, archive_id, names, text in batch.itertuples(index=False):
+                records = read_records(io.StringIO(text, newline=""), columns, names)
+                while rows := list(itertools.islice(records, _ROWS_PER_CHUNK)):
+                    yield pd.DataFrame([(feed_id, dt, int(archive_id), *r) for r in rows], columns=schema.names)
 
-    return snapshots.select("feed_id", "dt", "archive_id", "content").mapInPandas(decode, schema)
+    return pieces.select("feed_id", "dt", "archive_id", "columns", "text").mapInPandas(decode, schema)
+
+
+def member_rows(snapshots: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of member ``<table_name>.txt`` of every snapshot that has it at its root, as ``piece_rows`` gives them."""
+    if not is_accepted_member(f"{table_name}.txt"):
+        raise ValueError(f"not a loadable member name: {table_name!r}")
+    return piece_rows(unpack(snapshots, table_name), columns)

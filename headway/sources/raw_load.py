@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from headway.sources.members import SNAPSHOT_KEYS, member_rows
+from headway.session import remove_work_dir
+from headway.sources.members import LINEAGE_COLUMNS, PIECE_SCHEMA, SNAPSHOT_KEYS, member_rows, piece_rows, unpack
 
-LINEAGE_COLUMNS = ("_source_file", "_extraction_date", "_loaded_at")
 _LINEAGE_TYPES = "_source_file string, _extraction_date date, _loaded_at timestamp"
-_MANIFEST = "_tables"
+# Folders under the root. No feed can reach the manifest, whatever its members are called.
+_MANIFEST, _TABLES, _UNPACKED = "manifest", "tables", "unpacked"
 _LOAD = "_load_id"
 _MANIFEST_SCHEMA = (
     "columns array<string>, rows bigint, extraction_date date, archive_id bigint, loaded_at timestamp, "
@@ -55,26 +56,26 @@ def read_members_with_lineage(snapshots: DataFrame, table_name: str, columns: Se
 
 
 def _load_path(root: str, table_name: str, load_id: str) -> str:
-    return f"{root}/{table_name}/{_LOAD}={load_id}"
+    return f"{root}/{_TABLES}/{table_name}/{_LOAD}={load_id}"
 
 
 def _quoted(columns: Sequence[str]) -> str:
     return "".join(f"`{c.replace('`', '``')}` string, " for c in columns)
 
 
-def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataFrame, root: str,
-                       loaded_at: _dt.datetime) -> DataFrame:
+def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, root: str, loaded_at: _dt.datetime) -> DataFrame:
     """Load every accepted member of ``snapshots`` under ``root`` and return
     the manifest rows of this load.
 
-    ``members`` is the member listing of the same snapshots; it is stored
-    first, so archives are opened once to list them. Only the distinct headers
+    Archives are opened once: their members are unpacked to shared storage in pieces of
+    whole records, dealt out by size, so that many tasks read a large table. The
+    pieces are removed when the tables are written. Only the distinct headers
     are collected to plan the writes."""
     load_id = uuid.uuid4().hex
-    listing = f"{root}/_listings/{load_id}"
-    members.where("accepted").select("feed_id", "dt", "archive_id", "table_name", "columns").write.parquet(listing)
-    accepted = spark.read.schema(
-        "feed_id string, dt date, archive_id bigint, table_name string, columns array<string>").parquet(listing)
+    folder = f"{root}/{_UNPACKED}/{load_id}"
+    unpack(snapshots).hint("rebalance", "table_name").write.partitionBy("table_name").parquet(folder)
+    pieces = spark.read.schema(PIECE_SCHEMA).parquet(folder)
+    accepted = pieces.where("piece = 0").select("feed_id", "dt", "archive_id", "table_name", F.array_compact("columns").alias("columns"))
     plan: dict[str, dict[str, str]] = {}
     for row in accepted.select("table_name", "columns").distinct().orderBy("table_name", "columns").collect():
         known = plan.setdefault(row["table_name"], {})
@@ -83,7 +84,7 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataF
     counts = spark.createDataFrame([], "feed_id string, table_name string, rows bigint")
     for table_name, names in sorted(plan.items()):
         columns, path = list(names.values()), _load_path(root, table_name, load_id)
-        rows = read_members_with_lineage(snapshots, table_name, columns, loaded_at)
+        rows = with_lineage(piece_rows(pieces.where(F.col("table_name") == table_name), columns), f"{table_name}.txt", loaded_at)
         rows.drop(*SNAPSHOT_KEYS[1:]).write.partitionBy(SNAPSHOT_KEYS[0]).parquet(path)
         stored = spark.read.schema(f"{_quoted(columns)}{_LINEAGE_TYPES}, {SNAPSHOT_KEYS[0]} string").parquet(path)
         counts = counts.unionByName(stored.groupBy(F.col(SNAPSHOT_KEYS[0]).alias("feed_id")).agg(
@@ -100,6 +101,7 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, members: DataF
         .partitionBy("feed_id", "table_name")
         .parquet(f"{root}/{_MANIFEST}")
     )
+    remove_work_dir(spark, folder)
     return read_manifest(spark, root).where(F.col("load_id") == load_id)
 
 
@@ -127,7 +129,7 @@ def read_loaded_feeds(spark: SparkSession, root: str, table_name: str, columns:
     manifest names. A column that a feed's own table lacks is NULL in its rows."""
     current = read_manifest(spark, root).where(F.col("table_name") == F.lit(table_name)).select(
         "feed_id", F.col("load_id").alias(_LOAD), F.transform("columns", F.lower).alias("_own"))
-    rows = spark.read.schema(f"{_quoted(columns)}{_LOAD} string, {SNAPSHOT_KEYS[0]} string").parquet(f"{root}/{table_name}")
+    rows = spark.read.schema(f"{_quoted(columns)}{_LOAD} string, {SNAPSHOT_KEYS[0]} string").parquet(f"{root}/{_TABLES}/{table_name}")
     rows = rows.withColumnRenamed(SNAPSHOT_KEYS[0], "feed_id").join(current, ["feed_id", _LOAD])
     return rows.select("feed_id", *(F.when(F.array_contains("_own", c.lower()), F.col(c)).alias(c) for c in columns))
 

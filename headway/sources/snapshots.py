@@ -18,7 +18,7 @@ from headway.sources.archives import extraction_date, validate_archives
 
 _STORE_FILE_SCHEMA = (
     "archive_id bigint, source_url string, received_at timestamp, content binary, bytes bigint, "
-    "feed_id string, dt string"
+    "unreadable array<string>, feed_id string, dt string"
 )
 
 
@@ -28,29 +28,31 @@ class SnapshotNotFound(LookupError):
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Every stored snapshot as ``feed_id, dt, archive_id, source_url,
-    received_at, content, bytes``. Partition labels that are not dates are ignored;
+    received_at, content, bytes, unreadable`` (the members that cannot be loaded, if any). Partition labels that are not dates are ignored;
     an empty or absent store reads as no rows."""
     try:
         raw = spark.read.schema(_STORE_FILE_SCHEMA).option("basePath", root).parquet(root)
     except AnalysisException:
         raw = spark.createDataFrame([], _STORE_FILE_SCHEMA)
     return raw.select(
-        "feed_id", extraction_date("dt").alias("dt"), "archive_id", "source_url", "received_at", "content", "bytes"
+        "feed_id", extraction_date("dt").alias("dt"), "archive_id", "source_url", "received_at", "content", "bytes",
+        "unreadable"
     ).where(F.col("dt").isNotNull())
 
 
 def choose_archives(archives: DataFrame, newest: bool) -> DataFrame:
-    """The archive to land per (feed, date), as ``feed_id, dt, archive_id``: of those
+    """The archive to land per (feed, date), as ``feed_id, dt, archive_id, unreadable``: of those
     that are valid and whose label reads as a date, the earliest received
     (ties: smaller id) or, with ``newest``, the latest received (ties: larger
     id). Each archive is opened once; only ids and dates are shuffled."""
     dated = archives.withColumn("dt", extraction_date("dt")).where(F.col("dt").isNotNull())
-    valid = validate_archives(dated).where("valid").select("archive_id")
+    valid = validate_archives(dated).where("valid").select("archive_id", "unreadable")
     pick = F.max_by if newest else F.min_by
     return (
-        dated.select("archive_id", "feed_id", "dt", "received_at").join(valid, "archive_id", "left_semi")
+        dated.select("archive_id", "feed_id", "dt", "received_at").join(valid, "archive_id")
         .groupBy("feed_id", "dt")
-        .agg(pick("archive_id", F.struct("received_at", "archive_id")).alias("archive_id"))
+        .agg(pick(F.struct("archive_id", "unreadable"), F.struct("received_at", "archive_id")).alias("chosen"))
+        .select("feed_id", "dt", "chosen.*")
     )
 
 
@@ -58,7 +60,7 @@ def _write(snapshots: DataFrame, root: str, mode: str) -> None:
     (
         snapshots.select(
             "archive_id", "source_url", "received_at", "content", F.octet_length("content").cast("bigint").alias("bytes"),
-            "feed_id", F.date_format("dt", "yyyy-MM-dd").alias("dt"),
+            "unreadable", "feed_id", F.date_format("dt", "yyyy-MM-dd").alias("dt"),
         )
         .repartition("feed_id", "dt")
         .write.mode(mode)
@@ -76,11 +78,16 @@ def land_snapshots(spark: SparkSession, archives: DataFrame, root: str, force: b
     chosen = choose_archives(archives, newest=force)
     if not force:
         chosen = chosen.join(read_store(spark, root).select("feed_id", "dt").distinct(), ["feed_id", "dt"], "left_anti")
-    landing = archives.drop("feed_id", "dt").join(chosen, "archive_id")
+    landing = archives.select("archive_id", "source_url", "received_at", "content").join(chosen, "archive_id")
     _write(landing, root, "overwrite" if force else "append")
     return read_store(spark, root)
 
 
+def readable_snapshots(store: DataFrame) -> DataFrame:
+    """Snapshots of which every table can be loaded."""
+    return store.where(F.col("unreadable").isNull())
+
+
 def latest_snapshots(store: DataFrame) -> DataFrame:
     """Per feed, its latest stored date and that snapshot's archive id."""
     return store.groupBy("feed_id").agg(
