@@ -37,6 +37,12 @@ def _models(spark: SparkSession, folder: str, agency_id: str) -> tuple[RawFeed,
     return raw, build_models(raw, agency_id)
 
 
+def _scoped_models(spark: SparkSession, folder: str, agency_id: str) -> tuple[RawFeed, Models]:
+    """Models over rows in scope that are stored first, for jobs that read several of them."""
+    raw = read_raw_feed(spark, folder)
+    return raw, build_models(raw, agency_id, scope_dir=new_work_dir(spark, "scope"))
+
+
 def _published(spark: SparkSession, folder: str, agency_id: str,
                work_dir: str | None) -> tuple[PublishTarget, dict[str, DataFrame]]:
     target = PublishTarget(work_dir or new_work_dir(spark, "models"))
@@ -110,12 +116,12 @@ def hourly_visit_profile(spark: SparkSession, folder: str, agency_id: str = DEFA
 
 
 def dropped_served_stops(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    raw, models = _models(spark, folder, agency_id)
+    raw, models = _scoped_models(spark, folder, agency_id)
     return analytics.dropped_served_stops(models.fct_stop_visits, models.dim_stops, raw.stops)
 
 
 def scope_row_counts(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    raw, models = _models(spark, folder, agency_id)
+    raw, models = _scoped_models(spark, folder, agency_id)
     return coverage.scope_row_counts(raw, models)
 
 
@@ -208,9 +214,8 @@ def agency_readiness(spark: SparkSession, folder: str) -> DataFrame:
 # Data-quality checks.
 
 def _checked(report, spark: SparkSession, folder: str, agency_id: str) -> DataFrame:
-    """One kind of check. The models are not stored for it: that would type every column,
-    and a bad value in one should not keep the others from being checked."""
-    return report(_models(spark, folder, agency_id)[1].as_dict(), quality.model_checks(agency_id))
+    """One kind of check."""
+    return report(_scoped_models(spark, folder, agency_id)[1].as_dict(), quality.model_checks(agency_id))
 
 
 def dq_not_null(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -41,7 +41,7 @@ class Models:
     stop_frequency: DataFrame
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in ALL_MODELS}
 
 
 def build_models(raw: RawFeed, agency_id: str, by: Sequence[str] = (), scope_dir: str | None = None) -> Models:
@@ -49,8 +49,9 @@ def build_models(raw: RawFeed, agency_id: str, by: Sequence[str] = (), scope_dir
     ``agency_id`` from the raw text tables. ``by`` names columns of the raw tables
     that keep several feeds apart.
 
-    With ``scope_dir`` the rows in scope are written there, and all models read
-    them from there: the way to go when more than one model is needed."""
+    With ``scope_dir`` the rows in scope are written there as text, and all models read and
+    type them from there: the way to go when more than one model is needed. The
+    raw joins then run once, and a malformed value stops only what looks at its column."""
     def scoped(name: str, df: DataFrame) -> DataFrame:
         if scope_dir is None:
             return df
@@ -58,11 +59,13 @@ def build_models(raw: RawFeed, agency_id: str, by: Sequence[str] = (), scope_dir
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    routes = staging.stg_routes(raw.routes, agency_id, by)
-    trips = scoped("trips", staging.stg_trips(raw.trips, routes, by))
-    stop_times = scoped("stop_times", staging.stg_stop_times(raw.stop_times, trips, by))
-    stops = scoped("stops", staging.stg_stops(raw.stops, stop_times, by))
-    calendar = scoped("calendar", staging.stg_calendar(raw.calendar, trips, by))
+    routes = scoped("routes", staging.routes_in_scope(raw.routes, agency_id))
+    trips = scoped("trips", staging.trips_in_scope(raw.trips, routes, by))
+    stop_times = scoped("stop_times", staging.stop_times_in_scope(raw.stop_times, trips, by))
+    stops = staging.typed_stops(scoped("stops", staging.stops_in_scope(raw.stops, stop_times, by)), *by)
+    calendar = staging.typed_calendar(scoped("calendar", staging.calendar_in_scope(raw.calendar, trips, by)), by)
+    routes, trips, stop_times = (staging.typed_routes(routes, by), staging.typed_trips(trips, by),
+                                 staging.typed_stop_times(stop_times, by))
     day_types = staging.service_day_types(calendar, by)
     dim_stops = marts.dim_stops(stops, by)
     fact = marts.fct_stop_visits(stop_times, trips, day_types, by)

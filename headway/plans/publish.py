@@ -1,11 +1,11 @@
 """Publishing models by layer and reading them back.
 
-Marts are stored: each is written as Parquet under ``<target>/marts/<model>``
-and registered as an external table in the catalog namespace of the marts
-layer, so readers never recompute them. Staging and intermediate models stay
-views: they are registered as session views, with their layer in the name
-because session views have no namespace. Republishing replaces each model
-whole; after a failed run, publish again.
+Every layer is a namespace of the catalog. Marts are stored as Parquet under
+``<target>/marts/<model>`` and registered as tables, so readers never recompute
+them. Staging and intermediate models are views in their own namespaces over the
+rows in scope, stored under ``<target>/<layer>/<model>``. Any session can read all of them,
+by catalog name where the catalog outlives the session, by :func:`read_model` in any
+case. Republishing replaces each model whole; after a failed run, publish again.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ class PublishTarget:
         own = self.namespace_prefix or f"m_{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}_"
         return f"{own}{layer}"
 
-    def view_name(self, model: str) -> str:
-        return f"{self.namespace(LAYER_OF[model])}__{model}"
+    def catalog_name(self, model: str) -> str:
+        return f"`{self.namespace(LAYER_OF[model])}`.`{model}`"
 
     def table_path(self, model: str) -> str:
         return f"{self.root.rstrip('/')}/{LAYER_OF[model]}/{model}"
@@ -49,28 +49,27 @@ def _ensure_namespace(spark: SparkSession, target: PublishTarget, layer: str) ->
 
 def publish_models(spark: SparkSession, models: Models, target: PublishTarget,
                    by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Write the marts as tables and register staging and intermediate as
-    views. The frequency mart is built from the *stored* fact and stop dimension.
+    """Store every model and register the marts as tables, staging and intermediate
+    models as views over their stored rows. The frequency mart is built from the *stored* fact and stop dimension.
     Returns every published model as it now reads (marts from storage).
 
     Build ``models`` with a ``scope_dir``, so that the raw joins run once. Models
     of several feeds, told apart by the columns ``by``, share one table each, whose
     files are in order of ``by``: a reader of one feed skips the others' row groups."""
     published: dict[str, DataFrame] = {}
-    _ensure_namespace(spark, target, "marts")
+    for layer in dict.fromkeys(LAYER_OF.values()):
+        _ensure_namespace(spark, target, layer)
     for name, df in models.as_dict().items():
-        if name not in MART_MODELS:
-            df.createOrReplaceTempView(target.view_name(name))
-            published[name] = spark.table(target.view_name(name))
-            continue
         if name == "stop_frequency":
             df = marts.stop_frequency(published["fct_stop_visits"], published["dim_stops"], by)
-        path = target.table_path(name)
+        path, known_as = target.table_path(name), target.catalog_name(name)
         (df.sortWithinPartitions(*by) if by else df).write.mode("overwrite").parquet(path)
-        table = f"`{target.namespace('marts')}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-        published[name] = spark.table(table)
+        if name in MART_MODELS:
+            spark.sql(f"DROP TABLE IF EXISTS {known_as}")
+            spark.sql(f"CREATE TABLE {known_as} USING parquet LOCATION '{path}'")
+        else:
+            spark.sql(f"CREATE OR REPLACE VIEW {known_as} AS SELECT * FROM parquet.`{path}`")
+        published[name] = spark.table(known_as)
     return published
 
 
@@ -92,17 +91,13 @@ def publish_report(published: dict[str, DataFrame]) -> DataFrame:
 
 
 def read_model(spark: SparkSession, target: PublishTarget, name: str) -> DataFrame | None:
-    """A published model by name, or ``None`` when no such model exists.
-    Marts are read from storage; views from the session."""
-    layer = LAYER_OF.get(name)
+    """A published model by name, in any session, or ``None`` when no such model exists."""
+    if name not in LAYER_OF:
+        return None
     try:
-        if layer == "marts":
-            return spark.read.parquet(target.table_path(name))
-        if layer is not None:
-            return spark.table(target.view_name(name))
+        return spark.read.parquet(target.table_path(name))
     except AnalysisException:
         return None
-    return None
 
 
 def read_model_status(spark: SparkSession, target: PublishTarget, names=ALL_MODELS) -> DataFrame:

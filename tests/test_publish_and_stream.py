@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from headway.plans.coverage import stop_frequency_all_agencies
 from headway.plans.models import ALL_MODELS, build_models
-from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
+from headway.operators.quality import model_checks, relationships_report, unique_report
+from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model, read_model_status
 from headway.sources import snapshots
+from headway.sources.raw_tables import RawFeed
 from headway.streaming import landing
 from tests.archives import ARCHIVE_SCHEMA, archive_rows, archives_df
 from tests.edge_feed import AGENCY, edge_feed
@@ -61,3 +63,27 @@ def test_stream_landing_survives_restart(spark, scratch):
     batch = snapshots.land_snapshots(spark, archives_df(spark), f"{scratch}/batch")
     key = lambda df: sorted((r.feed_id, str(r.dt), r.archive_id) for r in df.collect())
     assert key(streamed) == key(batch)
+
+
+def test_another_session_reads_every_model(spark, scratch):
+    target = PublishTarget(f"{scratch}/models", "shared_")
+    publish_models(spark, build_models(edge_feed(spark), AGENCY, scope_dir=f"{scratch}/models/scope"), target)
+    other = spark.newSession()
+    for model in ALL_MODELS:
+        by_name = other.table(target.catalog_name(model))
+        assert by_name.collect() == read_model(other, target, model).collect() != []
+    kinds = {(t.namespace[0], t.tableType) for n in ("staging", "intermediate", "marts")
+             for t in other.catalog.listTables(f"shared_{n}")}
+    assert kinds == {("shared_staging", "VIEW"), ("shared_intermediate", "VIEW"), ("shared_marts", "EXTERNAL")}
+
+
+def test_scope_is_joined_once_and_typed_on_reading(spark, scratch):
+    raw = edge_feed(spark)
+    bad = RawFeed(**{t: getattr(raw, t) for t in ("routes", "trips", "stop_times", "calendar")},
+                  stops=raw.stops.withColumn("stop_lat", F.lit("north")))
+    models = build_models(bad, AGENCY, scope_dir=f"{scratch}/scope").as_dict()
+    spec = model_checks(AGENCY)
+    expected = build_models(raw, AGENCY).as_dict()
+    assert unique_report(models, spec).collect() == unique_report(expected, spec).collect()
+    plan = relationships_report(models, spec)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan  # only the stored scope is read
