@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import analytics, marts, quality, service
 from headway.operators.readiness import agency_readiness as unfit_values
-from headway.plans import coverage, history
+from headway.plans import coverage, history, incremental
 from headway.plans.checks import check_published
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
@@ -436,6 +436,16 @@ def _landed_history(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return snapshots.land_snapshots(spark, _history(spark, folder), f"{root}/snapshots")
 
 
+def incremental_refresh(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                        work_dir: str | None = None) -> DataFrame:
+    """Refresh raw tables and models from all landed snapshots, rewriting only what changed; returns how every
+    snapshot's tables differ from those before."""
+    root = work_dir or new_work_dir(spark, "incremental")
+    store = _landed_history(spark, folder, root)
+    incremental.refresh_changed(spark, store, f"{root}/raw", f"{root}/models", agency_id)
+    return incremental.read_changes(spark, f"{root}/raw").drop("columns")
+
+
 def frequency_change_between_snapshots(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
                                        work_dir: str | None = None) -> DataFrame:
     """Buses per hour in each feed's latest snapshot against the one before."""

@@ -19,13 +19,16 @@ import io
 import itertools
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 # A member name usable as a table name: ASCII letters, digits, underscore,
 # not starting with a digit.
@@ -224,6 +227,25 @@ def piece_rows(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pieces.select("feed_id", "dt", "archive_id", "columns", "text").mapInPandas(decode, schema)
 
 
+def record_digests(pieces: DataFrame) -> DataFrame:
+    """``feed_id, dt, table_name, record, n``: how often each record occurs in a table. A record is known by a
+    digest of its column names and values, whatever their order."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for feed_id, dt, table_name, names, text in batch.itertuples(index=False):
+                columns = sorted(name for name in names if name)
+                digests = Counter(blake2b(repr(list(zip(columns, record))).encode(), digest_size=16).digest()
+                                  for record in read_records(io.StringIO(text, newline=""), columns, names))
+                yield pd.DataFrame([(feed_id, dt, table_name, *item) for item in digests.items()], columns=schema.fieldNames())
+
+    schema = StructType([PIECE_SCHEMA["feed_id"], PIECE_SCHEMA["dt"], PIECE_SCHEMA["table_name"],
+                         StructField("record", BinaryType()), StructField("n", LongType())])
+    keys = ["feed_id", "dt", "table_name"]
+    counted = pieces.select(*keys, "columns", "text").mapInPandas(count, schema)
+    return counted.groupBy(*keys, "record").agg(F.sum("n").alias("n"))
+
+
 def member_rows(snapshots: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Rows of member ``<table_name>.txt`` of every snapshot that has it at its root, as ``piece_rows`` gives them."""
     if not is_accepted_member(f"{table_name}.txt"):

@@ -69,12 +69,24 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, root: str, loa
 
     Archives are opened once: their members are unpacked to shared storage in pieces of
     whole records, dealt out by size, so that many tasks read a large table. The
-    pieces are removed when the tables are written. Only the distinct headers
-    are collected to plan the writes."""
-    load_id = uuid.uuid4().hex
-    folder = f"{root}/{_UNPACKED}/{load_id}"
+    pieces are removed when the tables are written."""
+    pieces, folder = unpacked(spark, snapshots, root)
+    loaded = load_pieces(spark, pieces, root, loaded_at)
+    remove_work_dir(spark, folder)
+    return loaded
+
+
+def unpacked(spark: SparkSession, snapshots: DataFrame, root: str) -> tuple[DataFrame, str]:
+    """The members of ``snapshots`` as stored pieces, and the new folder that holds them."""
+    folder = f"{root}/{_UNPACKED}/{uuid.uuid4().hex}"
     unpack(snapshots).hint("rebalance", "table_name").write.partitionBy("table_name").parquet(folder)
-    pieces = spark.read.schema(PIECE_SCHEMA).parquet(folder)
+    return spark.read.schema(PIECE_SCHEMA).parquet(folder), folder
+
+
+def load_pieces(spark: SparkSession, pieces: DataFrame, root: str, loaded_at: _dt.datetime) -> DataFrame:
+    """Replace the raw tables that ``pieces`` hold, at most one snapshot of each table and feed, and return
+    their manifest rows. Only the distinct headers are collected to plan the writes."""
+    load_id = uuid.uuid4().hex
     accepted = pieces.where("piece = 0").select("feed_id", "dt", "archive_id", "table_name", F.array_compact("columns").alias("columns"))
     plan: dict[str, dict[str, str]] = {}
     for row in accepted.select("table_name", "columns").distinct().orderBy("table_name", "columns").collect():
@@ -101,7 +113,6 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, root: str, loa
         .partitionBy("feed_id", "table_name")
         .parquet(f"{root}/{_MANIFEST}")
     )
-    remove_work_dir(spark, folder)
     return read_manifest(spark, root).where(F.col("load_id") == load_id)
 
 
