@@ -32,6 +32,7 @@ BANDS, BAND_ROWS = 32, 8
 COORDINATES = BANDS * BAND_ROWS
 # Members of a bucket compared at once, and their shingles.
 BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
+BROADCAST_ROWS = 400_000  # of 24 bytes each
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -218,7 +219,8 @@ def full_sets(ids: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> Da
     def make():
         return lambda text: (shingles(text, size).tobytes(),)
 
-    texts = docs.join(keys, "row_key").select("set_id", "text")
+    # Few keys go to the texts; otherwise both are dealt out by key.
+    texts = docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, "row_key").select("set_id", "text")
     return stored(with_text_columns(texts, "text", {"runs": "binary"}, make).drop("text").dropDuplicates(["set_id"]), "full-sets")
 
 
