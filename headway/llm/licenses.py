@@ -15,8 +15,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What tells similar notices apart. A run of words and a template must hold the same of these.
+TELLING = r"\b(affero|lesser|library general|nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike|[0-9]+)\b"
+
 # Usual wordings of licence notices, by SPDX identifier where there is one.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -35,6 +44,18 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -51,6 +72,17 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -71,6 +103,10 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def telling_words(text: str) -> list[str]:
+    return sorted(set(re.findall(TELLING, " ".join(re.findall("[a-z0-9]+", text.lower())))))
+
+
 def _template(name: str, text: str, least: float) -> Column:
     """A template with what a run as similar as ``least`` must have: with c common
     bigrams of n, 2 c / (c + n) bounds the coefficient, so at least ``need`` are common
@@ -80,7 +116,8 @@ def _template(name: str, text: str, least: float) -> Column:
     rare = sorted(bigrams, key=lambda b: (-len(b), b))[:len(bigrams) - need + 1]
     longest = int((len(re.findall("[a-z0-9]+", text.lower())) - 1) * (2 - least) / least + 1e-9)
     return F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, bigrams)).alias("bigrams"),
-                    F.array(*map(F.lit, rare)).alias("rare"), F.lit(need).alias("need"),
+                    F.array(*map(F.lit, rare)).alias("rare"),
+                    F.array(*map(F.lit, telling_words(text))).cast("array<string>").alias("telling"), F.lit(need).alias("need"),
                     F.lit(longest).alias("longest"))
 
 
@@ -91,7 +128,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _similar_runs(pairs: Column, template: Column, least: float) -> Column:
     """Array of (s, e, dice): first and last pair of the runs of ``pairs`` that are similar
-    to a template. The best run from each start counts; those that overlap are united."""
+    to a template. The best run from each start counts, if it tells of the same licence; those
+    that overlap are united."""
 
     def compare(run, s, e):
         common = F.size(F.array_intersect(run, template["bigrams"]))
@@ -104,6 +142,11 @@ def _similar_runs(pairs: Column, template: Column, least: float) -> Column:
         return F.array_max(F.transform(ends, lambda e: _let(F.slice(pairs, s + 1, e - s + 1),
                                                             lambda run: compare(run, s, e))))
 
+    def same_licence(run):
+        words = F.array_join(F.slice(pairs, run["s"] + 1, run["e"] - run["s"] + 1), " ")
+        told = F.array_sort(F.array_distinct(F.regexp_extract_all(words, F.lit(TELLING), F.lit(1))))
+        return told == template["telling"]
+
     def unite(done, run):
         last = F.element_at(done, -1)
         both = F.struct(F.greatest(last["dice"], run["dice"]).alias("dice"), last["s"].alias("s"),
@@ -115,7 +158,7 @@ def _similar_runs(pairs: Column, template: Column, least: float) -> Column:
     places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(template["bigrams"], p), i)),
                       lambda i: i.isNotNull())
     best = _let(places, lambda hits: F.transform(hits, lambda s, i: best_from(hits, s, i)))
-    return F.aggregate(F.filter(best, lambda r: r["dice"] >= least),
+    return F.aggregate(F.filter(F.filter(best, lambda r: r["dice"] >= least), same_licence),
                        F.expr("cast(array() as array<struct<dice:double,s:int,e:int>>)"), unite)
 
 

@@ -87,16 +87,23 @@ class _PieceIds(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_file: str, remember: int = 1_200_000) -> tuple[Callable[[str], bytes], int]:
+def encoder(tokenizer_file: str, spell_special: bool = False,
+            remember: int = 1_200_000) -> tuple[Callable[[str], bytes], int]:
     """Function from a text to its ids as little-endian 32-bit integers, equal to
-    encoding it whole without special tokens, and the size of the vocabulary. Tasks of
-    one worker process share it, and with it the words met before."""
+    encoding it whole without adding special tokens, and the size of the vocabulary. A special
+    token that stands in the text has its own id, or is spelled out with ``spell_special``.
+    Tasks of one worker process share it, and with it the words met before.
+
+    Vocabularies that leave no room for new symbols of 16 bits raise ValueError."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = spell_special
     size = tokenizer.get_vocab_size()
+    if size >= SYMBOLS - 1:
+        raise ValueError(f"a vocabulary of {size} does not fit the store's {SYMBOLS - 1} symbols")
+    special = [] if spell_special else [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -108,6 +115,8 @@ def encoder(tokenizer_file: str, remember: int = 1_200_000) -> tuple[Callable[[s
     pieces_ids = _PieceIds(tokenizer.model.tokenize)
 
     def encode(text: str) -> bytes:
+        if any(token in text for token in special):
+            return whole(text)
         if len(pieces_ids) + len(pieces_ids.line_starts) > remember:
             pieces_ids.clear()
             pieces_ids.line_starts.clear()
@@ -243,12 +252,28 @@ def read_documents(blocks: DataFrame) -> DataFrame:
     return placed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def read_ids(blocks: DataFrame, doc_id: int) -> list[int]:
-    """Ids of one document, from its block alone; of repeated ids the first."""
+def read_ids(blocks: DataFrame, doc_id: int, begin: int = 0, end: int | None = None) -> list[int]:
+    """Ids ``begin`` to ``end`` (excluded) of one document, from its block alone; of repeated ids the first. The
+    stored lengths say which symbols hold them, and only those are expanded."""
     row = blocks.where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)
                        & F.array_contains("doc_ids", doc_id)).orderBy("shard", "block").first()
     if row is None:
         raise KeyError(doc_id)
-    at = row["doc_ids"].index(doc_id)
-    data = unpack(row["body"], row["places"][at], row["places"][at + 1], expansions(row["vocabulary"], row["rules"]))
-    return np.frombuffer(data, dtype="<u4").tolist()
+    at, vocabulary = row["doc_ids"].index(doc_id), row["vocabulary"]
+    symbols = np.frombuffer(row["body"], dtype="<u2")[row["places"][at]:row["places"][at + 1]]
+    lengths = np.concatenate([np.ones(vocabulary, dtype=np.int64), np.frombuffer(row["rule_lengths"], dtype="<u4")])
+    ends = np.cumsum(lengths[symbols])
+    begin, end, _ = slice(begin, end).indices(int(ends[-1]))
+    if begin >= end:
+        return []
+    first, last = np.searchsorted(ends, begin, side="right"), np.searchsorted(ends, end, side="left")
+    rules, ids = np.frombuffer(row["rules"], dtype="<u2").reshape(-1, 2), []
+    waiting = symbols[first:last + 1][::-1].tolist()
+    while waiting:
+        symbol = waiting.pop()
+        if symbol < vocabulary:
+            ids.append(symbol)
+        else:
+            waiting += rules[symbol - vocabulary][::-1].tolist()
+    skipped = begin - int(ends[first] - lengths[symbols[first]])
+    return ids[skipped:skipped + end - begin]

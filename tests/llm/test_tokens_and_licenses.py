@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from headway.llm import licenses, token_store
 from headway.llm.common import stored
@@ -42,7 +43,7 @@ def test_documents_round_trip(spark, tokenizer_file):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as start", "'x' as body")
     blocks = stored(token_store.encode_documents(docs, tokenizer_file, block_ids=2000), "test-blocks")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    assert 0 < len(tokenizer.encode("<|endoftext|> end", add_special_tokens=False).ids) < 4  # one id of its own
     want, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
@@ -51,14 +52,25 @@ def test_documents_round_trip(spark, tokenizer_file):
     got = sorted((tuple(r) for r in token_store.read_documents(blocks).collect()), key=lambda r: r[1])
     assert got == want
     assert token_store.read_ids(blocks, 210) == tokenizer.encode(dict(rows)[210]).ids + [0]
+    whole = tokenizer.encode(dict(rows)[210]).ids + [0]
+    for begin, end in ((0, 1), (3, 17), (40, None), (-5, None), (7, 7), (0, 10**6)):
+        assert token_store.read_ids(blocks, 210, begin, end) == whole[begin:end]
     with pytest.raises(KeyError):
         token_store.read_ids(blocks, 9999)
     empty = stored(token_store.encode_documents(docs.limit(0), tokenizer_file), "test-blocks")
     assert token_store.read_documents(empty).count() == 0
 
 
+def test_large_vocabulary_is_refused(tmp_path):
+    model = WordLevel({"[UNK]": 0, **{f"w{i}": i for i in range(1, 70_000)}}, unk_token="[UNK]")
+    Tokenizer(model).save(str(tmp_path / "large.json"))
+    with pytest.raises(ValueError, match="70000"):
+        token_store.encoder(str(tmp_path / "large.json"))
+
+
 def plain_matches(text, least=0.8):
-    """Licences of which any run of words is similar to a template, by trying all runs."""
+    """Licences of which a run of words is similar to a template and holds the same telling
+    words, by trying all runs; the best run from each start counts."""
     words = re.findall("[a-z0-9]+", (text or "").lower())
     pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
     found = set()
@@ -66,14 +78,39 @@ def plain_matches(text, least=0.8):
         for template in texts:
             known = set(licenses.template_bigrams(template))
             for start in (i for i, p in enumerate(pairs) if p in known):
-                own = set()
-                for pair in pairs[start:start + 2 * len(template.split())]:
+                own, best = set(), (0, 0)
+                for end, pair in enumerate(pairs[start:start + 2 * len(template.split())], start):
                     own.add(pair)
-                    if 2 * len(own & known) / (len(own) + len(known)) >= least:
-                        found.add(name)
+                    if pair in known:
+                        best = max(best, (2 * len(own & known) / (len(own) + len(known)), end))
+                run = " ".join(words[start:best[1] + 2])
+                if best[0] >= least and licenses.telling_words(run) == licenses.telling_words(template):
+                    found.add(name)
     return sorted(found)
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    """Names written by hand; None where no template fits."""
+    header = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation{} either version {} of the License, or (at your "
+              "option) any later version.")
+    notices = {
+        header.format(":", "Affero ", ",", "3"): "AGPL-3.0", header.format(":", "Lesser ", ",", "3"): "LGPL-3.0",
+        header.format(";", "Lesser ", ";", "2.1").replace("program", "library"): "LGPL-2.1",
+        header.format(";", "", ";", "2"): "GPL-2.0", header.format(":", "", ",", "3"): "GPL-3.0",
+        header.format(";", "Library ", ";", "2"): None, header.format(";", "", ";", "1"): None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC 4.0 by us": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-SA 3.0": None, "Licensed under the Apache License, Version 1.1": None,
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.":
+            "CC-BY-NC-SA-4.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(notices))] == [[name] if name else [] for name in notices.values()]
+
+
 def test_notices_match_plain_comparison(spark):
     texts = [None, "", "One line.\nReleased under the MIT License.\nMore", "ALL RIGHTS RESERVED", "all rights",
              "Licensed under the Apache License, Version 2.0 now", licenses.TEMPLATES["MIT"][1].replace(", ", ",\n"),
