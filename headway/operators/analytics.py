@@ -36,6 +36,10 @@ WORST_SERVED_DEFAULT_N = 15
 WORST_SERVED_RANGE = (5, 50)
 
 
+# The web map is a square and ends at this latitude, north and south.
+MAP_EDGE_DEGREES = 85.0511
+
+
 def _hundredths(mart: DataFrame) -> DataFrame:
     return mart.select((F.col("buses_per_hour") * F.lit(100)).cast("bigint").alias("h"))
 
@@ -239,6 +243,39 @@ def coverage_map_layer(mart: DataFrame, day_type: str = "weekday", threshold: fl
     )
 
 
+def coverage_zones(mart: DataFrame, least_zoom: int = 8, most_zoom: int = 14, threshold: float | None = None) -> DataFrame:
+    """The mart by zone of the web map's grid, for every zoom level and day type: distinct stops,
+    visits, the mean and the least of their frequencies, and the mean's colour as on the map.
+
+    A zone is a quarter of one a level up, so places are computed once, at the deepest level,
+    and each level's visits add up to the mart's. A repeated mart row counts each time."""
+    t = default_threshold(mart) if threshold is None else F.lit(float(threshold))
+    lat, lon = F.col("stop_lat").cast("double"), F.col("stop_lon").cast("double")
+    lat = F.greatest(F.lit(-MAP_EDGE_DEGREES), F.least(F.lit(MAP_EDGE_DEGREES), lat))
+    side = 1 << most_zoom
+
+    def cell(part: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(side - 1), F.floor(part * side))).cast("int")
+
+    measures = {"total_visits": F.sum, "hundredths": F.sum, "least": F.min, "n": F.sum}
+    placed = mart.select(
+        "day_type", "stop_id", cell((lon + 180) / 360).alias("x"),
+        cell((1 - F.asinh(F.tan(F.radians(lat))) / F.pi()) / 2).alias("y"), "total_visits",
+        (F.col("buses_per_hour") * 100).cast("bigint").alias("hundredths"), F.col("buses_per_hour").alias("least"),
+        F.lit(1).cast("bigint").alias("n"))
+    levels = F.explode(F.array(*(
+        F.struct(F.lit(z).alias("zoom"), F.shiftright("x", most_zoom - z).alias("x"), F.shiftright("y", most_zoom - z).alias("y"))
+        for z in range(least_zoom, most_zoom + 1))))
+    zone = ["day_type", "zoom", "x", "y"]
+    stops = placed.select("day_type", "stop_id", levels.alias("at"), *measures).select("day_type", "stop_id", "at.*", *measures)
+    stops = stops.groupBy(*zone, "stop_id").agg(*(how(c).alias(c) for c, how in measures.items()))
+    zones = stops.groupBy(*zone).agg(F.count(F.lit(1)).alias("stops"), *(how(c).alias(c) for c, how in measures.items()))
+    mean = (F.expr("(2 * hundredths + n) div (2 * n)").cast("decimal(14,0)") / 100).cast("decimal(12,2)")
+    return zones.withColumn("mean_buses_per_hour", mean).select(
+        *zone, "stops", "total_visits", "mean_buses_per_hour", F.col("least").alias("least_buses_per_hour"),
+        color_along(place_in_range(F.col("mean_buses_per_hour"), F.lit(0.0), t, if_empty=0.0)).alias("color"))
+
+
 def day_type_comparison(mart: DataFrame) -> DataFrame:
     """Weekday and weekend frequency and visits side by side, one row per
     distinct stop (id, name and coordinates); NULL where the stop has no row

@@ -179,6 +179,10 @@ def coverage_map_layer(spark: SparkSession, folder: str, agency_id: str = DEFAUL
     return analytics.coverage_map_layer(_mart(spark, folder, agency_id), day_type, threshold)
 
 
+def coverage_zones(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
+    return analytics.coverage_zones(_mart(spark, folder, agency_id))
+
+
 def day_type_comparison(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
     return analytics.day_type_comparison(_mart(spark, folder, agency_id))
 

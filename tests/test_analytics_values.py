@@ -1,6 +1,7 @@
 """Analytics on small marts worked out by hand, and checks that must fail."""
 
-from decimal import Decimal
+import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -43,6 +44,30 @@ def test_histogram_bins(spark):
     assert [b[2] for b in bins] == [5] * 20
 
 
+def test_zones_of_every_level(spark):
+    places = [("a", 37.39, -5.99, "weekday", 10, "2.00"), ("b", 37.3901, -5.9901, "weekday", 5, "1.01"),
+              ("b", 37.3901, -5.9901, "weekday", 5, "1.01"), ("c", 37.6, -5.0, "weekday", 1, "1.00"),
+              ("d", 89.9, 180.0, "weekend", 3, "1.00"), ("e", -90.0, -180.0, "weekend", 4, "9.99")]
+    mart = spark.createDataFrame([(i, lat, lon, day, n, Decimal(f)) for i, lat, lon, day, n, f in places],
+                                 "stop_id string, stop_lat double, stop_lon double, day_type string, total_visits bigint, "
+                                 "buses_per_hour decimal(12,2)")
+    want = {}
+    for zoom in range(8, 15):
+        for stop, lat, lon, day, visits, frequency in places:
+            lat, side = math.radians(max(-85.0511, min(85.0511, lat))), 2 ** zoom
+            x = math.floor(side * (lon + 180) / 360)
+            y = math.floor(side * (1 - math.asinh(math.tan(lat)) / math.pi) / 2)
+            key = (day, zoom, *(max(0, min(side - 1, c)) for c in (x, y)))
+            want.setdefault(key, []).append((stop, visits, Decimal(frequency)))
+    found = {tuple(r)[:4]: tuple(r)[4:8] for r in analytics.coverage_zones(mart, threshold=2.0).collect()}
+    assert found == {key: (len({s for s, _, _ in rows}), sum(v for _, v, _ in rows),
+                           (sum(f for _, _, f in rows) / len(rows)).quantize(Decimal("0.01"), ROUND_HALF_UP),
+                           min(f for _, _, f in rows)) for key, rows in want.items()}
+    colors = {r.color for r in analytics.coverage_zones(mart, threshold=2.0).where("mean_buses_per_hour > 2").collect()}
+    assert colors == {"#34c759"}
+    assert analytics.coverage_zones(mart.limit(0)).count() == 0
+
+
 def test_untimed_calls_do_not_raise_a_frequency(spark):
     # Made-up blank and malformed times at a stop with one timed call.
     calls = STOP_TIMES + "trip1,stop3,,,8\ntrip1,stop3,NA,NA,9\n"
