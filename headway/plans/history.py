@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from headway.operators.staging import WEEKDAYS, WEEKEND
 from headway.plans.ingest import MODEL_INPUT_COLUMNS
 from headway.plans.models import stop_frequency_from_raw
+from headway.plans.summaries import SNAPSHOT, summarise_new, summarised_snapshots
 from headway.sources.members import SNAPSHOT_KEYS, member_rows
 from headway.sources.raw_tables import RawFeed
 from headway.sources.snapshots import selected_archives
 
-SNAPSHOT = ["feed_id", "dt"]
+_TIMETABLES = "route_id string, trips bigint, timetable string"
 
 
 def _stored_member(spark: SparkSession, archives: DataFrame, table: str, columns: Sequence[str], root: str) -> DataFrame:
@@ -94,16 +95,20 @@ def timetable_versions(timetables: DataFrame, snapshots: DataFrame) -> DataFrame
 
 
 def timetable_history(spark: SparkSession, store: DataFrame, agency_id: str, root: str) -> DataFrame:
-    """The versions of every route of ``agency_id``, written to ``root/history`` and read
-    back. It follows from the store alone: a rerun gives the same table, and
-    a new latest snapshot only closes or adds versions."""
-    def member(table: str, *columns: str) -> DataFrame:
-        return _stored_member(spark, store, table, columns, root)
-
-    routes = member("routes", "route_id", "agency_id").where(F.col("agency_id") == F.lit(agency_id)) \
-        .select(*SNAPSHOT, "route_id").distinct()
-    trips = member("trips", "trip_id", "route_id", "service_id", "direction_id").join(routes, [*SNAPSHOT, "route_id"])
-    calls = member("stop_times", "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence")
-    timetables = route_timetables(routes, trips, member("calendar", "service_id", *WEEKDAYS, *WEEKEND), calls)
-    timetable_versions(timetables, store).write.mode("overwrite").parquet(f"{root}/history")
-    return spark.read.parquet(f"{root}/history")
+    """The versions of every route of ``agency_id``, written to ``root/history`` and read back.
+
+    Only snapshots that are new to ``root`` are opened. Of each it keeps a digest per route,
+    from which the versions follow. So a rerun gives the same table, a new latest
+    snapshot only closes or adds versions, one that arrives late or corrected changes what
+    it must, and versions stay when old snapshots leave the store."""
+    def summarise(raw: RawFeed, _: DataFrame, work: str) -> DataFrame:
+        routes = raw.routes.where(F.col("agency_id") == F.lit(agency_id)).select(*SNAPSHOT, "route_id").distinct()
+        routes.write.parquet(f"{work}/routes")
+        routes = spark.read.schema(routes.schema).parquet(f"{work}/routes")
+        trips = raw.trips.select(*SNAPSHOT, "trip_id", "route_id", "service_id", "direction_id").join(routes, [*SNAPSHOT, "route_id"])
+        return route_timetables(routes, trips, raw.calendar, raw.stop_times).select(*SNAPSHOT, "route_id", "trips", "timetable")
+
+    digests = summarise_new(spark, store, f"{root}/timetables", _TIMETABLES, summarise)
+    versions = timetable_versions(digests, summarised_snapshots(spark, f"{root}/timetables"))
+    versions.write.mode("overwrite").parquet(f"{root}/history")
+    return spark.read.schema(versions.schema).parquet(f"{root}/history")

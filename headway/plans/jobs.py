@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import analytics, marts, quality, service
 from headway.operators.readiness import agency_readiness as unfit_values
-from headway.plans import coverage, history, incremental
+from headway.plans import coverage, history, incremental, trends
 from headway.plans.checks import check_published
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
@@ -380,12 +380,16 @@ def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, l
     return ingest_plan.ingest(spark, _archives(spark, folder), paths, loaded_at)
 
 
+def _landed_deliveries(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    archives = spark.read.parquet(f"{folder.rstrip('/')}/feed_deliveries.parquet")
+    return snapshots.land_snapshots(spark, archives, f"{root}/snapshots")
+
+
 def quarantined_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, loaded_at=None) -> DataFrame:
     """Load every feed that can be read from deliveries of mixed quality; returns what
     became of each snapshot, with the members at fault."""
     root = work_dir or new_work_dir(spark, "deliveries")
-    archives = spark.read.parquet(f"{folder.rstrip('/')}/feed_deliveries.parquet")
-    store = snapshots.land_snapshots(spark, archives, f"{root}/snapshots")
+    store = _landed_deliveries(spark, folder, root)
     loaded = ingest_plan.load_chosen(spark, store, ingest_plan.IngestPaths(f"{root}/snapshots", f"{root}/raw"), loaded_at)
     return ingest_plan.snapshot_states(store, loaded)
 
@@ -459,9 +463,27 @@ def frequency_change_between_snapshots(spark: SparkSession, folder: str, agency_
 
 def timetable_history(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
                       work_dir: str | None = None) -> DataFrame:
-    """Every route's timetable versions over all landed snapshots."""
+    """Every route's timetable versions over all readable snapshots landed."""
     root = work_dir or new_work_dir(spark, "history")
-    return history.timetable_history(spark, _landed_history(spark, folder, root), agency_id, f"{root}/members")
+    readable = snapshots.readable_snapshots(_landed_history(spark, folder, root))
+    return history.timetable_history(spark, readable, agency_id, root)
+
+
+def frequency_percentile_history(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                                 work_dir: str | None = None) -> DataFrame:
+    """Percentiles of buses per hour for every readable snapshot, each feed, each date and all together."""
+    root = work_dir or new_work_dir(spark, "percentiles")
+    readable = snapshots.readable_snapshots(_landed_history(spark, folder, root))
+    return trends.frequency_percentile_history(spark, readable, agency_id, f"{root}/frequencies")
+
+
+def check_history(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
+                  work_dir: str | None = None) -> DataFrame:
+    """Model rows and failed checks of every readable snapshot among deliveries of mixed
+    quality, marking models that lost over a tenth of their rows."""
+    root = work_dir or new_work_dir(spark, "checks")
+    readable = snapshots.readable_snapshots(_landed_deliveries(spark, folder, root))
+    return trends.check_history(spark, readable, agency_id, f"{root}/checks")
 
 
 def coverage_dashboard(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY,
