@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def make_room(docs: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``docs`` with its columns named like one of ``names``, in any case, renamed: a number from 2 on
+    is put behind them."""
+    wanted = {n.lower() for n in names}
+    taken = wanted | {c.lower() for c in docs.columns}
+    renamed = {}
+    for column in docs.columns:
+        if column.lower() in wanted:
+            renamed[column] = next(n for i in itertools.count(2) if (n := f"{column}_{i}").lower() not in taken)
+            taken.add(renamed[column].lower())
+    return docs.withColumnsRenamed(renamed) if renamed else docs
+
+
 def with_text_columns(docs: DataFrame, text: str, columns: dict[str, str],
                       make: Callable[[], Callable[[list], tuple]]) -> DataFrame:
     """``docs`` plus ``columns`` (name to type) computed from the whole text.
 
     ``make`` runs once per task and returns a function from one text (or
-    None) to a tuple with one value per new column. Rows stay where they are.
+    None) to a tuple with one value per new column. Rows stay where they are. Columns
+    of ``docs`` named like a new one are kept with a number behind their name.
     """
     position = docs.columns.index(text)
+    docs = make_room(docs, columns)
     names = [*docs.columns, *columns]
     types = [ARROW_TYPES[t] for t in columns.values()]
 
@@ -63,12 +79,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column
                     max_rows: int, max_chars: int, least_rows: int = 100):
     """About ``max_rows`` labelled texts with ``max_chars`` characters in all at most, as a
     pandas frame (text, label). ``keep`` is a condition on ``doc_id``. Null labels are
-    left out, and so are texts longer than a fiftieth of ``max_chars``.
+    left out, and so are texts longer than a fiftieth of ``max_chars``. If all texts of a
+    label are longer, as many characters from the start of each stand for them.
 
     Each label has its share of the rows, but ``least_rows`` if there are so many: those
     whose ids hash lowest, so that the choice does not depend on the order of the
-    input. Ids and lengths decide; only chosen texts are gathered. A label whose texts
-    are all too long raises ValueError.
+    input. Ids and lengths decide; only chosen texts are gathered.
     """
     longest = max_chars // 50
     wanted = (
@@ -79,10 +95,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("chars", F.length("text"))
     measured = stored(texts.select("doc_id", "chars").join(wanted, "doc_id").distinct(), "labelled-lengths")
     fits = F.col("chars") <= longest
-    counts = {r["label"]: r["n"] for r in measured.groupBy("label").agg(F.count_if(fits).alias("n")).collect()}
-    missing = sorted(k for k, n in counts.items() if not n)
-    if missing:
-        raise ValueError(f"every text with {label} {missing} has more than {longest} characters")
+    found = measured.groupBy("label").agg(F.count_if(fits).alias("fitting"), F.count("*").alias("n")).collect()
+    counts = {r["label"]: r["fitting"] or r["n"] for r in found}
+    too_long = [r["label"] for r in found if not r["fitting"]]
+    usable = fits | F.col("label").isin(too_long) if too_long else fits
 
     rows = []
     for value, n in sorted(counts.items()):
@@ -90,16 +106,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column
         order = F.xxhash64("doc_id")
         # Twice the share is sure to hold enough, and spares sorting the rest.
         low = F.pmod(order, F.lit(1 << 52)) < min(1.0, 2 * take / n) * (1 << 52)
-        found = (measured.where(fits & low & (F.col("label") == value))
+        found = (measured.where(usable & low & (F.col("label") == value))
                  .orderBy(F.pmod(order, F.lit(1 << 52)), "doc_id", "chars").limit(take).collect())
         rows += [(i / take, *r) for i, r in enumerate(found)]
     chosen, total = [], 0
     for place, row in enumerate(sorted(rows, key=lambda r: (r[0], r[3]))):  # labels take turns
-        total += row[2]
+        total += min(row[2], longest)
         if total > max_chars:
             break
         chosen.append((place, *row[1:]))
     schema = StructType([StructField("place", LongType()), *measured.schema.fields])
     picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
-    return (texts.join(picked, ["doc_id", "chars"]).groupBy("place", "label").agg(F.min("text").alias("text"))
+    return (texts.join(picked, ["doc_id", "chars"]).groupBy("place", "label").agg(F.min(F.substring("text", 1, longest)).alias("text"))
             .select("place", "text", "label").toPandas().sort_values("place")[["text", "label"]])

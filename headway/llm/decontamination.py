@@ -249,14 +249,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", n_chars
                   window: int = 10, max_share: float = 0.5, **options) -> DataFrame:
     """Remove benchmark passages: cut the hit spans out of each text, and drop
     documents of which more than ``max_share`` of the words are hit. Other
-    documents stay as they are. ``n_chars``, if given, names a column that is
-    set to the length of a changed text."""
+    documents stay as they are, also those with a null text. ``n_chars`` names a column that
+    is set to the length of a changed text, if there is one."""
     found = find_passages(docs, items, text, window=window, prefix="__", **options)
     kept = found.where(F.col("__n_hit") <= max_share * F.col("__n_words"))
     cut = F.udf(cut_passages, "string", useArrow=False)
     hit = F.col("__n_hit") > 0
     kept = kept.withColumn(text, F.coalesce(cut(F.when(hit, F.col(text)), "__starts", "__ends"), F.col(text)))
-    if n_chars:
+    if n_chars in docs.columns:
         length = F.length(text).cast(docs.schema[n_chars].dataType)
         kept = kept.withColumn(n_chars, F.when(hit, length).otherwise(F.col(n_chars)))
     return kept.select(*docs.columns)

@@ -144,7 +144,8 @@ def train(docs: DataFrame, keep: Column, docs_per_language: int = 5_000, max_wor
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), each name after ``prefix``."""
+    """Add ``lang_pred`` and ``score`` (0 to 1), each name after ``prefix``. Null texts and those
+    without a letter get ``und``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, text, {f"{prefix}lang_pred": "string", f"{prefix}score": "double"},
                              lambda: shared.value.classifier())

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.common import with_text_columns
+from headway.llm.common import make_room, with_text_columns
 
 STATISTICS = (
     "words", "word_length", "distinct_words", "repeated_neighbours", "upper_case",
@@ -48,7 +48,8 @@ def statistics(text: str | None) -> list[float]:
 
 
 def with_statistics(docs: DataFrame, text: str = "text", names: tuple[str, ...] = STATISTICS) -> DataFrame:
-    """Add one column per statistic."""
+    """Add one column per statistic. A null text counts as empty. Columns of ``docs`` named like
+    a statistic are kept with a number behind their name."""
     return with_text_columns(docs, text, dict.fromkeys(names, "double"), lambda: statistics)
 
 
@@ -103,9 +104,10 @@ def train(measured: DataFrame, labels: DataFrame, label: str, keep: Column) -> D
 
 
 def score(measured: DataFrame, model: Discriminant, name: str = "score") -> DataFrame:
-    """Add the probability of label 1 to rows that have the statistics."""
+    """Add the probability of label 1 to rows that have the statistics. A column that has
+    this name already is kept with a number behind it."""
     @F.pandas_udf("double")
     def scores(*columns: pd.Series) -> pd.Series:
         return pd.Series(model.scores(np.column_stack(columns)))
 
-    return measured.withColumn(name, scores(*STATISTICS))
+    return make_room(measured, [name]).withColumn(name, scores(*STATISTICS))

@@ -12,21 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOT_BUCKETS = 256
-
+from headway.llm.common import make_room
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    """The draw of one shard: in proportion to its weight, it is the highest."""
-    part = F.shiftrightunsigned(F.xxhash64(F.xxhash64(key), F.lit(shard)), 11)  # 53 bits
-    uniform = (part.cast("double") + 0.5) / float(1 << 53)
-    return F.struct((F.lit(-float(weight)) / F.log(uniform)).alias("draw"), F.lit(-shard).alias("shard"))
+SLOT_BUCKETS = 256
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """Shard of a key among shards 0, 1, ... with the given positive weights. Null
-    is a key like any other; equal draws go to the lower shard."""
-    draws = [_draw(key, shard, weight) for shard, weight in enumerate(weights)]
-    return -(F.greatest(*draws) if len(draws) > 1 else draws[0])["shard"]
+    is a key like any other; equal draws go to the lower shard.
+
+    A shard's draw is the highest in proportion to its weight. The weights are one array
+    in the plan, which so has the same size for any number of shards."""
+    mixed = F.xxhash64(key)
+
+    def draw(weight: Column, shard: Column) -> Column:
+        part = F.shiftrightunsigned(F.xxhash64(mixed, shard), 11)  # 53 bits
+        uniform = (part.cast("double") + 0.5) / float(1 << 53)
+        return F.struct((-weight / F.log(uniform)).alias("draw"), (-shard).alias("shard"))
+
+    return -F.array_max(F.transform(F.lit([float(w) for w in weights]), draw))["shard"]
 
 
 def with_slots(rows: DataFrame, shard: str, order: Sequence[str], name: str = "slot") -> DataFrame:
@@ -65,7 +69,9 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], doc_id: str = "do
 
 
 def write_order(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot`` added, for writing by shard."""
-    rows = docs.withColumn("__crc32", text_checks(text)["text_crc32"]).withColumn(
+    """``docs`` with the columns ``shard`` and ``slot`` added, for writing by shard. Null ids are one
+    key, null texts empty ones, and repeated rows get slots of their own. Columns of ``docs``
+    named like the new ones are kept as ``shard_2`` and ``slot_2``."""
+    rows = make_room(docs, ["shard", "slot"]).withColumn("__crc32", text_checks(text)["text_crc32"]).withColumn(
         "shard", shard_of(F.col(doc_id), weights))
     return with_slots(rows, "shard", [doc_id, "__crc32"]).drop("__crc32")

@@ -65,3 +65,10 @@ def test_one_block_of_items_at_a_time(spark):
     found = find_passages(docs, items, block_chars=100)
     assert found._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
     assert found.first()["items"] == ["3", "7"]
+
+
+def test_tables_without_a_length_column(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{item} " + "more " * 20), (2, None)], "doc_id bigint, text string")
+    kept = decontaminate(docs, spark.createDataFrame([("i", item)], "item_id string, text string"))
+    assert {r["doc_id"]: r["text"] and r["text"].split() for r in kept.collect()} == {1: ["more"] * 20, 2: None}

@@ -1,12 +1,15 @@
 """Budgets and draws against plain versions on small rows."""
 
+import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from headway.llm.mixing import byte_tokens, keep_mixed, mix, split_budget
-from headway.llm.sharding import shard_documents, write_order
+from headway.llm.sharding import shard_documents, shard_of, write_order
 
 DOCS = "doc_id bigint, text string, lang string, source string, slot string"
 
@@ -80,3 +83,24 @@ def test_shards_move_only_into_the_new_one(spark):
     assert Counter(r["shard"] for r in written) == sizes
     assert len({(r["shard"], r["slot"]) for r in written}) == len(rows)
     assert shard_documents(docs.limit(0), weights).count() == 0
+    own = write_order(docs.limit(3), weights)  # the documents' own column stays
+    assert own.columns == ["doc_id", "text", "lang", "source", "slot_2", "shard", "slot"]
+    assert {r["slot_2"] for r in own.collect()} == {"x"}
+
+
+def test_the_highest_draw_wins(spark):
+    """Against a plain loop over all shards, also for thousands of them."""
+    def plain(key, weights):
+        mixed = 42 if key is None else xxhash.xxh64(struct.pack("<q", key), seed=42).intdigest()
+        seed = xxhash.xxh64(struct.pack("<Q", mixed), seed=42).intdigest
+
+        def draw(shard):
+            part = xxhash.xxh64(struct.pack("<i", shard), seed=seed()).intdigest() >> 11
+            return -weights[shard] / math.log((part + 0.5) / 2**53), -shard
+
+        return max(range(len(weights)), key=draw)
+
+    keys = spark.createDataFrame([(None,), *((i * 7919,) for i in range(200))], "key bigint")
+    for weights in ([1.0], [1.0, 3.0, 0.5], [1.0] * 40, [1.0 + i % 3 for i in range(2000)]):
+        for r in keys.select("key", shard_of(F.col("key"), weights).alias("shard")).collect():
+            assert r["shard"] == plain(r["key"], weights)

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from headway.llm import language, line_labels, quality, toxicity
@@ -55,8 +54,20 @@ def test_long_texts_leave_room_in_the_sample(spark):
     assert len(sample) == 200 and sample["label"].sum() == 1 and set(sample["text"].str.len()) == {20}
     few = labelled_sample(docs, labels, "toxic", F.lit(True), max_rows=20, max_chars=8_000, least_rows=1)
     assert len(few) == 21 and few["label"].sum() == 1
-    with pytest.raises(ValueError, match="toxic"):
-        labelled_sample(docs, labels, "toxic", F.col("doc_id") != 1, max_rows=1000, max_chars=8_000)
+    # The one text left with label 1 is too long, so a part stands for it.
+    part = labelled_sample(docs, labels, "toxic", F.col("doc_id") != 1, max_rows=1000, max_chars=8_000)
+    assert len(part) == 200 and list(part["text"][part["label"] == 1].str.len()) == [160]
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    docs = spark.createDataFrame([(1, "one two", 7.5, "own"), (2, None, None, None)],
+                                 "doc_id bigint, text string, n_words double, Digits string")
+    lines = line_labels.label_lines(docs, line_labels.fit_field([]))
+    assert [(r["n_words_2"], r["n_words"], r["Digits"]) for r in lines.orderBy("doc_id").collect()] == [(7.5, 2, "own"), (None, 0, None)]
+    measured = quality.with_statistics(docs.withColumn("score", F.lit("mine"))).orderBy("doc_id")
+    assert [(r["Digits_2"], r["digits"]) for r in measured.collect()] == [("own", 0.0), (None, 0.0)]
+    scored = quality.score(measured, quality.train(measured, docs.select("doc_id", F.lit(1).alias("quality")), "quality", F.lit(True)))
+    assert {r["score_2"] for r in scored.collect()} == {"mine"} and dict(scored.dtypes)["score"] == "double"
 
 
 def test_quality_separates_shouting(spark):
