@@ -17,20 +17,27 @@ from headway.llm.common import make_room
 SLOT_BUCKETS = 256
 
 
-def shard_of(key: Column, weights: Sequence[float]) -> Column:
-    """Shard of a key among shards 0, 1, ... with the given positive weights. Null
-    is a key like any other; equal draws go to the lower shard.
+def _draw(mixed: Column, weight: Column, shard: Column) -> Column:
+    """The draw of one shard: in proportion to its weight, it is the highest."""
+    part = F.shiftrightunsigned(F.xxhash64(mixed, shard), 11)  # 53 bits
+    return -weight / F.log((part.cast("double") + 0.5) / float(1 << 53))
 
-    A shard's draw is the highest in proportion to its weight. The weights are one array
-    in the plan, which so has the same size for any number of shards."""
+
+def _draws(key: Column, weights: Sequence[float]) -> Column:
+    """The draws of all shards. The weights are one array in the plan, which so has the same
+    size for any number of shards."""
     mixed = F.xxhash64(key)
+    return F.transform(F.lit([float(w) for w in weights]), lambda weight, shard: _draw(mixed, weight, shard))
+
 
-    def draw(weight: Column, shard: Column) -> Column:
-        part = F.shiftrightunsigned(F.xxhash64(mixed, shard), 11)  # 53 bits
-        uniform = (part.cast("double") + 0.5) / float(1 << 53)
-        return F.struct((-weight / F.log(uniform)).alias("draw"), (-shard).alias("shard"))
+def _winner(draws: Column) -> Column:
+    return (F.array_position(draws, F.array_max(draws)) - 1).cast("int")
 
-    return -F.array_max(F.transform(F.lit([float(w) for w in weights]), draw))["shard"]
+
+def shard_of(key: Column, weights: Sequence[float]) -> Column:
+    """Shard of a key among shards 0, 1, ... with the given positive weights. Null
+    is a key like any other; equal draws go to the lower shard."""
+    return _winner(_draws(key, weights))
 
 
 def with_slots(rows: DataFrame, shard: str, order: Sequence[str], name: str = "slot") -> DataFrame:
@@ -62,9 +69,12 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], doc_id: str = "do
     0 in each shard) and ``grown_shard``, its shard once a further one of
     ``new_weight`` is added. Repeated rows get slots of their own."""
     key = F.col(doc_id)
-    rows = docs.select(
-        key.alias("doc_id"), *(c.alias(n) for n, c in text_checks(text).items()),
-        shard_of(key, weights).alias("shard"), shard_of(key, [*weights, new_weight]).alias("grown_shard"))
+    new = _draw(F.xxhash64(key), F.lit(float(new_weight)), F.lit(len(weights)))
+    drawn = docs.select(key.alias("doc_id"), *(c.alias(n) for n, c in text_checks(text).items()),
+                        _draws(key, weights).alias("draws"), new.alias("new"))
+    rows = drawn.select("doc_id", "size", "text_crc32", _winner(F.col("draws")).alias("shard"),
+                        (F.col("new") > F.array_max("draws")).alias("moves"))
+    rows = rows.withColumn("grown_shard", F.when(F.col("moves"), len(weights)).otherwise(F.col("shard"))).drop("moves")
     return with_slots(rows, "shard", ["doc_id", "text_crc32", "size"])
 
 

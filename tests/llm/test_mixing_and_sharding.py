@@ -104,3 +104,6 @@ def test_the_highest_draw_wins(spark):
     for weights in ([1.0], [1.0, 3.0, 0.5], [1.0] * 40, [1.0 + i % 3 for i in range(2000)]):
         for r in keys.select("key", shard_of(F.col("key"), weights).alias("shard")).collect():
             assert r["shard"] == plain(r["key"], weights)
+    docs = keys.select(F.col("key").alias("doc_id"), F.lit("").alias("text"))
+    for r in shard_documents(docs, [1.0, 2.0], new_weight=3.0).collect():
+        assert (r["shard"], r["grown_shard"]) == (plain(r["doc_id"], [1.0, 2.0]), plain(r["doc_id"], [1.0, 2.0, 3.0]))
