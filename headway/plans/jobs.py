@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import analytics, marts, quality, service
 from headway.operators.readiness import agency_readiness as unfit_values
-from headway.plans import coverage, history, incremental, trends
+from headway.plans import coverage, history, incremental, journeys, trends
 from headway.plans.checks import check_published
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
@@ -210,6 +210,18 @@ def walkable_frequency(spark: SparkSession, folder: str, agency_id: str = DEFAUL
     return service.walkable_frequency(_mart(spark, folder, agency_id), day_type, radius_m)
 
 
+def centre_journeys(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGENCY, centre: str = "00000001",
+                    arrive_by: _dt.timedelta = _dt.timedelta(hours=9),
+                    days: tuple[_dt.date, ...] = (_dt.date(2026, 10, 13), _dt.date(2026, 10, 18)),
+                    work_dir: str | None = None) -> DataFrame:
+    """Latest departure from every stop that still reaches the city centre in time, on a weekday and a
+    Sunday, and the rides it takes: shows the places worst connected with the centre."""
+    m = _scoped_models(spark, folder, agency_id)[1]
+    exceptions = read_raw_table(spark, folder, "calendar_dates")
+    return journeys.journeys_to(spark, m.stg_stop_times, m.stg_trips, m.stg_calendar, exceptions, centre, arrive_by,
+                                days, work_dir or new_work_dir(spark, "journeys"))
+
+
 def agency_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """For every agency, the raw values that would stop its model build."""
     return unfit_values(read_raw_feed(spark, folder))
