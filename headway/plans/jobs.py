@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import analytics, marts, quality, service
 from headway.operators.readiness import agency_readiness as unfit_values
-from headway.plans import coverage, history, incremental, journeys, trends
+from headway.plans import agency_feeds, coverage, history, incremental, journeys, trends
 from headway.plans.checks import check_published
 from headway.plans.models import ALL_MODELS, Models, build_models
 from headway.plans.publish import PublishTarget, publish_models, publish_report, read_model_status
@@ -416,6 +416,13 @@ def feed_refresh(spark: SparkSession, folder: str, agency_id: str = DEFAULT_AGEN
                                loaded_at, fail_on_violation=fail_on_violation)
 
 
+def agency_feed_split(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write one archive per agency of the feed; returns the columns and rows of every member, read back from them."""
+    root = work_dir or new_work_dir(spark, "agencies")
+    raw = {t: read_raw_table(spark, folder, t) for t in agency_feeds.FEED_TABLES}
+    return agency_feeds.archive_contents(agency_feeds.split_feed(spark, raw, f"{root}/archives"), f"{root}/pieces")
+
+
 def archive_stream_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Land the incoming archives as a stream of arrivals; returns the store."""
     root = work_dir or new_work_dir(spark, "stream")
