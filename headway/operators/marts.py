@@ -12,7 +12,8 @@ Plan notes:
   big call table is only ever shuffled on ``trip_id`` (a few dozen calls per
   trip) and never on ``service_id``, where one service can own a third of all
   trips. Both joins into the fact are keyed on ``trip_id``, so the second one
-  reuses the first one's partitioning.
+  reuses the first one's partitioning. They look trips up by hash, so a task
+  holds its trips in memory and never sorts its calls.
 * The mart aggregates in two levels, (stop, day type, hour) and then (stop,
   day type). Map-side partial aggregation collapses a hub stop's calls to at
   most one row per hour per task before any shuffle, so the hub's share of
@@ -64,7 +65,8 @@ def fct_stop_visits(stop_times: DataFrame, trips: DataFrame, day_types: DataFram
     active day drop out; calls at stops without coordinates stay. Times
     become durations since service-day start; unreadable text fails."""
     trip_days = trips.select(*by, "trip_id", "route_id", "service_id").join(day_types, [*by, "service_id"])
-    return stop_times.join(trip_days.select(*by, "trip_id", "route_id", "day_type"), [*by, "trip_id"]).select(
+    trip_days = trip_days.select(*by, "trip_id", "route_id", "day_type").hint("shuffle_hash")
+    return stop_times.join(trip_days, [*by, "trip_id"]).select(
         *by,
         "stop_id",
         "trip_id",

@@ -100,15 +100,19 @@ def walkable_frequency(mart: DataFrame, day_type: str = "weekday", radius_m: flo
     )
     cube = [F.floor(F.col(a) / F.lit(reach)) for a in axes]
     here = stops.select("*", *(c.alias(f"cube_{a}") for a, c in zip(axes, cube)))
-    near = stops.select(F.col("stop_id").alias("other_id"), F.col("buses_per_hour").alias("other_buses"),
+    # Only a stop with several positions can be near twice; the others are counted without keeping their ids.
+    moves = (F.count(F.lit(1)).over(Window.partitionBy("stop_id")) > 1).alias("other_moves")
+    near = stops.select(F.col("stop_id").alias("other_id"), moves, F.col("buses_per_hour").alias("other_buses"),
                         *(F.col(a).alias(f"other_{a}") for a in axes), *(c.alias(f"cube_{a}") for a, c in zip(axes, cube)))
     for a in axes:
         steps = F.explode(F.array(*(F.col(f"cube_{a}") + F.lit(i) for i in (-1, 0, 1))))
         near = near.withColumn(f"cube_{a}", steps)
     apart = reduce(lambda s, t: s + t, ((F.col(a) - F.col(f"other_{a}")) ** 2 for a in axes))
+    other = F.when(F.col("other_id") != F.col("stop_id"), F.col("other_id"))
     return (
-        here.join(near, [f"cube_{a}" for a in axes]).where(apart <= F.lit(reach**2))
+        here.hint("shuffle_hash").join(near, [f"cube_{a}" for a in axes]).where(apart <= F.lit(reach**2))
         .groupBy(*stop, "buses_per_hour")
         .agg(F.max("other_buses").alias("best_buses_per_hour"),
-             F.count_distinct(F.when(F.col("other_id") != F.col("stop_id"), F.col("other_id"))).alias("nearby_stops"))
+             (F.count(F.when(~F.col("other_moves"), other)) + F.count_distinct(F.when(F.col("other_moves"), other)))
+             .alias("nearby_stops"))
     )

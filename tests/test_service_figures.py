@@ -55,6 +55,17 @@ def test_stops_within_walking_distance(spark, scratch):
     assert found == {"stop1": (Decimal("1.50"), 1), "stop2": (Decimal("1.50"), 2), "stop3": (Decimal("1.00"), 1)}
 
 
+def test_nearby_stops_are_counted_without_sorting_pairs(spark):
+    # Made-up stops within 100 m; "moved" has two positions and counts once.
+    mart = spark.createDataFrame([("a", "0.0001", 1), ("b", "0.0002", 2), ("moved", "0.0003", 3), ("moved", "0.0004", 3)],
+                                 "stop_id string, stop_lat string, buses int").selectExpr(
+        "stop_id", "CAST(stop_lat AS decimal(18,12)) AS stop_lat", "CAST(0 AS decimal(18,12)) AS stop_lon",
+        "'weekday' AS day_type", "CAST(buses AS decimal(12,2)) AS buses_per_hour")
+    near = service.walkable_frequency(mart)
+    assert sorted((r.stop_id, r.nearby_stops) for r in near.collect()) == [("a", 2), ("b", 2), ("moved", 2), ("moved", 2)]
+    assert "SortMergeJoin [cube" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_readiness_names_the_agency_that_would_fail(spark):
     assert [tuple(r) for r in agency_readiness(edge_feed(spark)).collect()] == [("OTHER", "stops", "stop_lat", "unknown", 1)]
 
