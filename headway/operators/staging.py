@@ -75,9 +75,10 @@ def stg_trips(raw_trips: DataFrame, routes: DataFrame, by: Sequence[str] = ()) -
 
 
 def stop_times_in_scope(raw_stop_times: DataFrame, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Calls of the given trips, one per pair of call and trip row."""
+    """Calls of the given trips, one per pair of call and trip row. Trips are looked up by
+    hash, so the many calls need not be sorted."""
     calls = raw_stop_times.select(*by, "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence")
-    return calls.join(trips.select(*by, "trip_id"), [*by, "trip_id"])
+    return calls.join(trips.select(*by, "trip_id").hint("shuffle_hash"), [*by, "trip_id"])
 
 
 def typed_stop_times(stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:

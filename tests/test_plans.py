@@ -44,3 +44,8 @@ def test_statistics_are_scalar_subqueries_not_cross_joins(spark, data_dir):
                analytics.frequency_histogram(mart)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_calls_are_not_sorted_to_find_the_stops_in_scope(spark, data_dir):
+    plan = _plan(build_models(read_raw_feed(spark, f"{data_dir}/sf0.001"), "MTB").stg_stops)
+    assert "ShuffledHashJoin [trip_id" in plan and "SortMergeJoin [trip_id" not in plan
