@@ -59,14 +59,15 @@ def table_changes(tables: DataFrame, records: DataFrame) -> DataFrame:
     """Compare every table with the same feed's one before it by date.
 
     ``tables``: ``feed_id, table_name, dt, columns`` and ``compared`` (true if it was before and is here
-    only to be compared with); ``records``: ``feed_id, table_name, dt, record, n``. One shuffle of
-    digests serves all dates: each counts for its own date and against the next."""
+    only to be compared with); ``records``: ``feed_id, table_name, dt, record, n``, where rows of one record
+    add up. One shuffle of digests serves all dates: each counts for its own date and against the next. The
+    dates, one row per stored table, are sent to the digests."""
     by_date = Window.partitionBy(*TABLE).orderBy("dt")
     dated = tables.withColumns({"next_dt": F.lead("dt").over(by_date), "is_new": F.lag("dt").over(by_date).isNull(),
                                 "same_columns": F.lag("columns").over(by_date) == F.col("columns")})
     sides = F.array(F.struct("dt", F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
                     F.struct(F.col("next_dt").alias("dt"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before")))
-    counted = records.join(dated.select(*TABLE, "dt", "next_dt"), [*TABLE, "dt"]).select(*TABLE, "record", F.inline(sides))
+    counted = records.join(F.broadcast(dated.select(*TABLE, "dt", "next_dt")), [*TABLE, "dt"]).select(*TABLE, "record", F.inline(sides))
     now, before = F.col("now"), F.col("before")
     differences = (
         counted.where("dt IS NOT NULL").groupBy(*TABLE, "dt", "record").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
@@ -103,14 +104,17 @@ def refresh_changed(spark: SparkSession, store: DataFrame, raw_root: str, models
     changes = spark.read.schema(_CHANGES).parquet(changes_path)
 
     # Of each table that changed, its newest snapshot: the one that a full run would have left.
-    rewritten = changes.groupBy(*TABLE).agg(F.max("dt").alias("dt"), F.max(F.col("change") != "unchanged").alias("differs"))
+    rewritten = changes.groupBy(*TABLE).agg(F.max("dt").alias("dt"), F.max_by("rows", "dt").alias("rows"),
+                                            F.max(F.col("change") != "unchanged").alias("differs"))
     rewritten = rewritten.where("differs").drop("differs")
     load_pieces(spark, pieces.join(rewritten, [*TABLE, "dt"], "left_semi"), raw_root, loaded_at or utc_now())
     rebuild_models(spark, rewritten.select(*TABLE), raw_root, models_root, agency_id)
 
     # A table without records keeps an entry, so that its partition is replaced too.
-    kept = rewritten.join(records, [*TABLE, "dt"], "left").select("record", F.coalesce("n", F.lit(0)).alias("n"), *TABLE)
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*TABLE).parquet(f"{raw_root}/content"))
+    kept = records.join(F.broadcast(rewritten.drop("rows")), [*TABLE, "dt"]).select("record", "n", *TABLE)
+    emptied = rewritten.where("rows = 0").select(F.lit(None).cast("binary").alias("record"), F.lit(0).cast("bigint").alias("n"), *TABLE)
+    (kept.unionByName(emptied).hint("rebalance", *TABLE).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*TABLE).parquet(f"{raw_root}/content"))
     changes.write.mode("append").parquet(f"{raw_root}/changes")
     for path in (folder, records_path, changes_path):
         remove_work_dir(spark, path)

@@ -79,7 +79,9 @@ def refresh_raw_tables(spark: SparkSession, snapshots: DataFrame, root: str, loa
 def unpacked(spark: SparkSession, snapshots: DataFrame, root: str) -> tuple[DataFrame, str]:
     """The members of ``snapshots`` as stored pieces, and the new folder that holds them."""
     folder = f"{root}/{_UNPACKED}/{uuid.uuid4().hex}"
-    unpack(snapshots).hint("rebalance", "table_name").write.partitionBy("table_name").parquet(folder)
+    # Few pieces to a row group, the least that a task reads: the decoding of a large table is then shared evenly.
+    (unpack(snapshots).hint("rebalance", "table_name").write.option("parquet.block.row.count.limit", 4)
+     .partitionBy("table_name").parquet(folder))
     return spark.read.schema(PIECE_SCHEMA).parquet(folder), folder
 
 

@@ -1,14 +1,17 @@
 """Incremental refreshes of made-up feeds against full runs."""
 
 import datetime as dt
+import io
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from headway.plans import incremental, ingest as ingest_plan
 from headway.plans.models import ALL_MODELS, build_models
-from headway.sources.raw_load import read_manifest
+from headway.sources.members import load_names, read_records, record_texts
+from headway.sources.raw_load import read_manifest, unpacked
 from headway.sources.snapshots import land_snapshots
 from tests.archives import ARCHIVE_SCHEMA, BASE, make_zip
 
@@ -80,3 +83,27 @@ def test_incremental_equals_full_runs(spark, scratch):
         assert Counter(rows.collect()) == Counter(expected[model].collect()), model
     kept = ingest_plan.raw_feed_of(spark, raw, "a").stop_times.agg(F.count("*")).first()[0]
     assert kept == 2
+
+
+def test_record_texts_equal_those_of_the_csv_reader():
+    # Made-up text: plain records, then ones with quotes, escapes, spaces, short and long rows.
+    names = load_names(["b", "a%", "", "c"])
+    for text in ("1,2,3,4\n5,6,7,8\n", "1,  2,3,4\r\n\r\n 5,6\n  \n", "1,2,3,4,5\n%s,\u00e9,,", "", '"1,\r\n1",2,3,"4"\n5,6,7,8\n',
+                 "it's,2,3,4\n", "a\\b,2,3,4\n", "a\tb,2,3,4\r\n", "1,2\r3,4\n"):
+        columns = ["a%", "b", "c"]
+        expected = [repr(list(zip(columns, record))) for record in read_records(io.StringIO(text, newline=""), columns, names)]
+        assert list(record_texts(text, names)) == expected
+
+
+def test_one_large_table_is_decoded_by_many_tasks(spark, scratch):
+    # A made-up table of 30 MB, most of it noughts, so that its stored pieces are small.
+    text = "x\n" + ("0" * 999 + "\n") * 30_000
+    store = land_snapshots(spark, received(spark, [("a", "2026-08-01", BASE | {"extra.txt": text})]), f"{scratch}/store")
+    pieces, folder = unpacked(spark, store, f"{scratch}/raw")
+    groups = []
+    for part in os.scandir(f"{folder}/table_name=extra"):
+        if part.name.endswith(".parquet"):
+            stored = pq.ParquetFile(part.path).metadata
+            groups += [stored.row_group(i).num_rows for i in range(stored.num_row_groups)]
+    assert sum(groups) == pieces.where("table_name = 'extra'").count() == 8
+    assert max(groups) <= 4
